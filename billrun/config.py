@@ -57,3 +57,6 @@ class BillingConfig:
 
 
 DEFAULT_CONFIG = BillingConfig()
+
+# Run dates of the default three-month backfill (June to August 2026 runs).
+BACKFILL_MONTHS = (dt.date(2026, 6, 10), dt.date(2026, 7, 10), dt.date(2026, 8, 10))

@@ -1,7 +1,7 @@
 """The billing stages of one month wired together over a folder of tables.
 
 Each property is a lazy DataFrame; nothing runs until an action or a write.
-The monthly runs (``billrun.plans.runs``) write these stages as tables and
+The monthly runs (:mod:`billrun.plans.runs`) write these stages as tables and
 read them back, which cuts the lineage between runs.
 """
 
@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from billrun.config import DEFAULT_CONFIG, BillingConfig
-from billrun.plans import budget, eligibility, reconciliation, submission
+from billrun.plans import budget, eligibility, reconciliation, strict, submission
 from billrun.sources import Tables
 
 
@@ -74,3 +74,45 @@ class BillingChain:
     def tracking(self) -> DataFrame:
         return reconciliation.tracking(self.submission, self.tables.consolidated_numbers,
                                        self.members, self.cfg)
+
+    # Strict semantics -------------------------------------------------------
+
+    @cached_property
+    def eligible_strict(self) -> DataFrame:
+        t = self.tables
+        return strict.eligible_invoices_strict(t.invoice_export, t.site_master, t.colocation,
+                                               self.cfg)
+
+    @cached_property
+    def eligible_rejections(self) -> DataFrame:
+        t = self.tables
+        return strict.eligible_rejections(t.invoice_export, t.site_master, t.colocation, self.cfg)
+
+    @cached_property
+    def site_totals_strict(self) -> DataFrame:
+        return strict.site_totals_strict(self.eligible_strict, self.tables.colocation)
+
+    @cached_property
+    def site_balances_strict(self) -> DataFrame:
+        return strict.site_balances_strict(self.site_totals_strict, self.po_lines, self.cfg)
+
+    @cached_property
+    def gate_strict(self) -> DataFrame:
+        return strict.budget_gate_strict(self.eligible_strict, self.site_balances_strict)
+
+    @cached_property
+    def members_strict(self) -> DataFrame:
+        return strict.consolidation_members_strict(self.gate_strict)
+
+    @cached_property
+    def merged_strict(self) -> DataFrame:
+        return strict.merged_invoices_strict(self.gate_strict, self.tables.consolidated_numbers)
+
+    @cached_property
+    def review_strict(self) -> DataFrame:
+        return strict.review_exceptions_strict(self.merged_strict, self.cfg)
+
+    @cached_property
+    def submission_strict(self) -> DataFrame:
+        return strict.submission_strict(self.merged_strict, self.review_strict, self.po_lines,
+                                        self.cfg)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from billrun.config import DEFAULT_CONFIG, BillingConfig
+from billrun.config import BACKFILL_MONTHS, DEFAULT_CONFIG, BillingConfig
 
 
 def _money(c: str) -> str:
@@ -269,6 +269,106 @@ def _with(cfg: BillingConfig, final: str) -> str:
     return "WITH " + _compat_ctes(cfg) + "\n" + final
 
 
+def _strict_ctes(cfg: BillingConfig) -> str:
+    w = cfg.key_width
+    alternation = "|".join(cfg.parents)
+    token = f"'(^|[^\\p{{L}}\\p{{N}}])({alternation})([^\\p{{L}}\\p{{N}}]|$)'"
+    eligible_strict = f"""
+strict_scoped AS (
+  SELECT * FROM monthly WHERE coalesce(regexp_matches(top_level_parent, {token}), false)
+),
+sm_n AS (SELECT site_code, count(*) AS n FROM site_master WHERE site_code IS NOT NULL GROUP BY 1),
+co_n AS (SELECT site, count(*) AS n FROM colocation WHERE site IS NOT NULL GROUP BY 1),
+strict_kept AS (
+  SELECT s.* FROM strict_scoped s
+  WHERE (SELECT n FROM sm_n WHERE sm_n.site_code = s.location_number) = 1
+    AND coalesce((SELECT n FROM co_n WHERE co_n.site = s.location_number), 0) <= 1
+),
+eligible_strict AS (
+  SELECT s.internal_id, s.document_number, s.invoice_date, s.contract_start, s.contract_end,
+    s.subtotal, s.tax_amount, s.total, s.top_level_parent, s.location_number AS site,
+    coalesce(s.customer_billing_group, sm.site_type) AS billing_group, s.customer_wo AS po,
+    s.description, s.memo, s.exported_at, sm.site_type,
+    coalesce(c.colocated, s.location_number) AS partner_site
+  FROM strict_kept s JOIN site_master sm ON s.location_number = sm.site_code
+  LEFT JOIN colocation c ON s.location_number = c.site
+),
+st_groups AS (
+  SELECT site, po, partner_site, CAST(coalesce(sum(total), 0) AS DECIMAL(18,2)) AS site_total
+  FROM eligible_strict WHERE site IS NOT NULL AND po IS NOT NULL GROUP BY site, po, partner_site
+),
+st_cluster AS (
+  SELECT g.*, CASE WHEN EXISTS (
+      SELECT 1 FROM colocation a JOIN colocation b ON a.site = b.colocated AND a.colocated = b.site
+      WHERE a.site = g.site AND a.colocated = g.partner_site)
+    THEN least(g.site, g.partner_site) ELSE g.partner_site END AS cluster
+  FROM st_groups g
+),
+site_totals_strict AS (
+  SELECT site, po, partner_site, cluster, site_total,
+    CAST(sum(site_total) OVER (PARTITION BY cluster, po) AS DECIMAL(18,2)) AS pooled_total
+  FROM st_cluster
+),
+ranked_lines AS (
+  SELECT po, substring(line_site, 1, {w}) AS k, po_line, available,
+    row_number() OVER (PARTITION BY po, substring(line_site, 1, {w})
+                       ORDER BY po_line ASC NULLS LAST, available DESC NULLS LAST) AS rn
+  FROM lines
+),
+best_lines AS (SELECT * FROM ranked_lines WHERE rn = 1),
+site_balances_strict AS (
+  SELECT t.*, CASE WHEN o.available IS NOT NULL THEN o.po_line ELSE p.po_line END AS po_line,
+    coalesce(o.available, p.available) AS available
+  FROM site_totals_strict t
+  LEFT JOIN best_lines o ON o.po = t.po AND o.k = substring(t.site, 1, {w})
+  LEFT JOIN best_lines p ON p.po = t.po AND p.k = substring(t.partner_site, 1, {w})
+),
+gate_strict AS (
+  SELECT e.*, b.cluster, b.pooled_total, b.po_line, b.available,
+    coalesce(b.pooled_total <= b.available, false) AS within_budget,
+    e.site || ' - ' || e.po AS site_po
+  FROM eligible_strict e LEFT JOIN site_balances_strict b ON b.site = e.site AND b.po = e.po
+),
+ms_counts AS (
+  SELECT site, po, count(DISTINCT internal_id) AS invoice_count
+  FROM gate_strict WHERE within_budget GROUP BY site, po
+),
+members_strict AS (
+  SELECT DISTINCT a.internal_id, a.site, a.po, a.site_po, a.document_number, a.subtotal,
+    a.total, a.partner_site, c.invoice_count
+  FROM gate_strict a JOIN ms_counts c ON a.site = c.site AND a.po = c.po
+  WHERE a.within_budget AND c.invoice_count > 1
+)"""
+    submission_strict = f"""
+ms_kept AS (
+  SELECT * FROM merged_strict
+  WHERE site_po NOT IN (SELECT site_po FROM review_strict WHERE held_back)
+),
+ms_lines AS (
+  SELECT k.*, coalesce(o.po_line, p.po_line) AS po_line_number
+  FROM ms_kept k
+  LEFT JOIN best_lines o ON o.po = k.po AND o.k = substring(k.site, 1, {w})
+  LEFT JOIN best_lines p ON p.po = k.po AND p.k = substring(k.partner_site, 1, {w})
+),
+submission_strict AS ({upload_sql('ms_lines', cfg)}
+)"""
+    approved = "(SELECT * EXCLUDE (site_po) FROM gate_strict WHERE within_budget)"
+    return ",".join([eligible_strict, merge_sql(approved, "merged_strict", always_sum=True),
+                     review_sql("merged_strict", "review_strict", cfg, all_held=True),
+                     submission_strict])
+
+
+def _with_strict(cfg: BillingConfig, final: str) -> str:
+    return "WITH " + _compat_ctes(cfg) + "," + _strict_ctes(cfg) + "\n" + final
+
+
+def backfill_sql(months: tuple[dt.date, ...], cfg: BillingConfig = DEFAULT_CONFIG) -> str:
+    """The budget gate of each run date computed alone, with ``as_of``, as one union."""
+    parts = [f"SELECT * FROM ({_with(cfg.with_as_of(m), f'SELECT DATE {chr(39)}{m}{chr(39)} AS as_of, * FROM gate')})"
+             for m in months]
+    return "\nUNION ALL\n".join(parts)
+
+
 ELIGIBLE_COLUMNS_SQL = ("internal_id, document_number, invoice_date, contract_start, contract_end, "
                         "subtotal, tax_amount, total, top_level_parent, site, billing_group, po, "
                         "description, memo, exported_at, site_type, partner_site")
@@ -355,6 +455,26 @@ LEFT JOIN consolidated_numbers c ON c.consolidated_number = s.invoice_number
 LEFT JOIN members m ON m.site_po = c.site_po"""),
         "reconcile_verdict": _with(cfg, f"""
 SELECT count(*) FILTER (WHERE NOT in_a OR NOT in_b) = 0 AS invoices_match FROM ({alignment})"""),
+        "eligible_invoices_strict": _with_strict(
+            cfg, f"SELECT {ELIGIBLE_COLUMNS_SQL} FROM eligible_strict"),
+        "site_totals_strict": _with_strict(cfg, "SELECT * FROM site_totals_strict"),
+        "site_balances_strict": _with_strict(cfg, "SELECT * FROM site_balances_strict"),
+        "budget_gate_strict": _with_strict(cfg, "SELECT * FROM gate_strict"),
+        "consolidation_members_strict": _with_strict(cfg, "SELECT * FROM members_strict"),
+        "merged_invoices_strict": _with_strict(cfg, "SELECT * FROM merged_strict"),
+        "review_exceptions_strict": _with_strict(cfg, "SELECT * FROM review_strict"),
+        "submission_strict": _with_strict(cfg, "SELECT * FROM submission_strict"),
+        "monthly_prepare": _with(cfg, f"SELECT {ELIGIBLE_COLUMNS_SQL} FROM eligible"),
+        "po_validation": _with(cfg, "SELECT * FROM gate"),
+        "submission_build": _with(cfg, "SELECT * FROM submission"),
+        "monthly_billing_run": _with(cfg, "SELECT * FROM submission"),
+        "portal_reconciliation": _with(cfg, f"""
+SELECT DISTINCT coalesce(m.document_number, s.invoice_number) AS source_number,
+  '{cfg.sent_via}' AS sent_via, '{sent}' AS sent_date, s.invoice_number AS portal_number
+FROM submission s
+LEFT JOIN consolidated_numbers c ON c.consolidated_number = s.invoice_number
+LEFT JOIN members m ON m.site_po = c.site_po"""),
+        "monthly_backfill": backfill_sql(BACKFILL_MONTHS, cfg),
         "portal_discrepancies": _with(cfg, f"""
 SELECT invoice_number, CASE WHEN in_a THEN 'not_on_portal' ELSE 'not_submitted' END AS side
 FROM ({alignment}) WHERE NOT in_a OR NOT in_b"""),

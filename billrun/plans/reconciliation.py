@@ -46,6 +46,12 @@ def reconcile_verdict(submission: DataFrame, portal: DataFrame) -> DataFrame:
     return sets_equal(_alignment(submission, portal), "invoices_match")
 
 
+def verdict_text(verdict: DataFrame) -> DataFrame:
+    """The verdict as the text ``True`` or ``False``, in a column named ``value``."""
+    return verdict.select(
+        F.when(F.col("invoices_match"), "True").otherwise("False").alias("value"))
+
+
 def portal_discrepancies(submission: DataFrame, portal: DataFrame) -> DataFrame:
     """Numbers submitted but not on the portal, and numbers on the portal not submitted."""
     a = _alignment(submission, portal)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from billrun.config import DEFAULT_CONFIG, BillingConfig
 from billrun.functions import MONEY, format_us_date, matches_keyword, site_key, site_po_label
@@ -139,6 +140,14 @@ SUBMISSION_COLUMNS = (
     "second_attachment_name", "second_attachment_description", "third_attachment_name",
     "third_attachment_description",
 )
+_SUBMISSION_TYPES = {"sequence_number": LongType(), "invoice_amount": MONEY,
+                     "po_line_number": IntegerType(), "invoiced_quantity": IntegerType(),
+                     "unit_price": MONEY, "line_net_amount": MONEY,
+                     "line_tax_percentage": MONEY, "line_tax_amount": MONEY}
+SUBMISSION_SCHEMA = StructType([StructField(c, _SUBMISSION_TYPES.get(c, StringType()), True)
+                                for c in SUBMISSION_COLUMNS])
+"""Declared schema of the upload table."""
+
 NUMERIC_SUBMISSION = ("sequence_number", "invoice_amount", "po_line_number", "invoiced_quantity",
                       "unit_price", "line_net_amount", "line_tax_percentage", "line_tax_amount")
 

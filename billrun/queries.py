@@ -8,13 +8,17 @@ root from the session (see :func:`billrun.session.output_root`).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from billrun.config import DEFAULT_CONFIG, BillingConfig
-from billrun.plans import budget, eligibility, reconciliation
+from billrun.config import BACKFILL_MONTHS, DEFAULT_CONFIG, BillingConfig
+from billrun.plans import budget, eligibility, reconciliation, runs, strict
 from billrun.plans import submission as submission_plan
 from billrun.plans.chain import BillingChain
+from billrun.session import runs_root
 from billrun.sources import Tables
+from billrun.sources.outputs import write_and_read, write_month
 
 
 # Stage 1: eligibility ---------------------------------------------------------
@@ -163,3 +167,108 @@ def portal_discrepancies(spark: SparkSession, tables_dir: str,
     """Invoice numbers on one side only: submitted or on the portal."""
     chain = BillingChain(spark, tables_dir, cfg)
     return reconciliation.portal_discrepancies(chain.submission, chain.tables.portal_invoices)
+
+
+# Strict semantics ------------------------------------------------------------
+
+def eligible_invoices_strict(spark: SparkSession, tables_dir: str,
+                             cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Eligible invoices with whole-token parents and singly listed sites.
+
+    The rejected rows are written, with their reason, to the side table
+    ``eligible_rejections`` of this ``as_of`` under the runs' output root.
+    """
+    chain = BillingChain(spark, tables_dir, cfg)
+    write_month(chain.eligible_rejections, runs_root(spark, tables_dir),
+                "eligible_rejections", cfg.as_of)
+    return chain.eligible_strict
+
+
+def site_totals_strict(spark: SparkSession, tables_dir: str,
+                       cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Own and cluster-pooled totals, one row per site and PO."""
+    return BillingChain(spark, tables_dir, cfg).site_totals_strict
+
+
+def site_balances_strict(spark: SparkSession, tables_dir: str,
+                         cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One balance per site and PO from a single chosen PO line."""
+    return BillingChain(spark, tables_dir, cfg).site_balances_strict
+
+
+def budget_gate_strict(spark: SparkSession, tables_dir: str,
+                       cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each strict eligible row once, gated on its cluster total and own balance."""
+    return BillingChain(spark, tables_dir, cfg).gate_strict
+
+
+def consolidation_members_strict(spark: SparkSession, tables_dir: str,
+                                 cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Approved invoices of groups with two or more distinct invoices.
+
+    The strict consolidation totals per site and PO are written next to it
+    as ``consolidation_totals_strict`` for this ``as_of``.
+    """
+    chain = BillingChain(spark, tables_dir, cfg)
+    members = write_and_read(chain.members_strict, runs_root(spark, tables_dir),
+                             "consolidation_members_strict", cfg.as_of)
+    write_month(strict.consolidation_totals_strict(members), runs_root(spark, tables_dir),
+                "consolidation_totals_strict", cfg.as_of)
+    return members
+
+
+def merged_invoices_strict(spark: SparkSession, tables_dir: str,
+                           cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One merged row per site and PO from strictly approved rows, money summed."""
+    return BillingChain(spark, tables_dir, cfg).merged_strict
+
+
+def review_exceptions_strict(spark: SparkSession, tables_dir: str,
+                             cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Review rows of strict merges, all held back."""
+    return BillingChain(spark, tables_dir, cfg).review_strict
+
+
+def submission_strict(spark: SparkSession, tables_dir: str,
+                      cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The upload table of strict merges, one PO line per merged row."""
+    return BillingChain(spark, tables_dir, cfg).submission_strict
+
+
+# Monthly runs ---------------------------------------------------------------
+
+def monthly_prepare(spark: SparkSession, tables_dir: str,
+                    cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The prepare run; returns the eligible invoices it wrote."""
+    return runs.run_through(spark, tables_dir, runs_root(spark, tables_dir), "prepare", cfg)
+
+
+def po_validation(spark: SparkSession, tables_dir: str,
+                  cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The validate run (after prepare, if not yet done); returns the budget gate."""
+    return runs.run_through(spark, tables_dir, runs_root(spark, tables_dir), "validate", cfg)
+
+
+def submission_build(spark: SparkSession, tables_dir: str,
+                     cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The submit run (after the earlier runs, if not yet done); returns the upload table."""
+    return runs.run_through(spark, tables_dir, runs_root(spark, tables_dir), "submit", cfg)
+
+
+def portal_reconciliation(spark: SparkSession, tables_dir: str,
+                          cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The reconcile run (after the earlier runs, if not yet done); returns tracking pairs."""
+    return runs.run_through(spark, tables_dir, runs_root(spark, tables_dir), "reconcile", cfg)
+
+
+def monthly_billing_run(spark: SparkSession, tables_dir: str,
+                        cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """All four runs in order; returns the upload table."""
+    return runs.monthly_billing_run(spark, tables_dir, runs_root(spark, tables_dir), cfg)
+
+
+def monthly_backfill(spark: SparkSession, tables_dir: str,
+                     months: tuple[dt.date, ...] = BACKFILL_MONTHS,
+                     cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Eligibility and the budget gate of several run dates in one job, with ``as_of``."""
+    return runs.monthly_backfill(spark, tables_dir, runs_root(spark, tables_dir), months, cfg)

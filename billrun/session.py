@@ -6,6 +6,8 @@ shared location once; nothing here falls back to a machine-local folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.billrun.outputDir"
@@ -24,6 +26,17 @@ def output_root(spark: SparkSession) -> str:
     return warehouse.rstrip("/") + "/billrun"
 
 
+def runs_root(spark: SparkSession, tables_dir: str) -> str:
+    """Output root of the monthly runs over one input folder.
+
+    Runs over different input folders (say, two companies' exports) keep
+    their tables apart: each folder gets a sub-folder named by a digest of
+    its path under :func:`output_root`.
+    """
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{output_root(spark)}/inputs-{digest}"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session (``spark.checkpoint.dir``)."""
     sc = spark.sparkContext
