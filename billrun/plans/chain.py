@@ -29,6 +29,10 @@ class BillingChain:
         t = self.tables
         return eligibility.eligible_invoices(t.invoice_export, t.site_master, t.colocation, self.cfg)
 
+    @cached_property
+    def eligible_worklist(self) -> DataFrame:
+        return eligibility.po_worklist(self.eligible)
+
     @cached_property
     def site_totals(self) -> DataFrame:
         return eligibility.site_totals(self.eligible)
@@ -57,6 +61,10 @@ class BillingChain:
     def members(self) -> DataFrame:
         return budget.consolidation_members(self.approved)
 
+    @cached_property
+    def consolidation_totals(self) -> DataFrame:
+        return budget.consolidation_totals(self.members)
+
     @cached_property
     def merged(self) -> DataFrame:
         return submission.merged_invoices(self.eligible, self.budget_exceptions,

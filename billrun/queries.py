@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from billrun.config import BACKFILL_MONTHS, DEFAULT_CONFIG, BillingConfig
-from billrun.plans import budget, eligibility, reconciliation, runs, strict
+from billrun.plans import budget, eligibility, reconciliation, runs, strict, workbooks
 from billrun.plans import submission as submission_plan
 from billrun.plans.chain import BillingChain
 from billrun.session import runs_root
@@ -272,3 +272,13 @@ def monthly_backfill(spark: SparkSession, tables_dir: str,
                      cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Eligibility and the budget gate of several run dates in one job, with ``as_of``."""
     return runs.monthly_backfill(spark, tables_dir, runs_root(spark, tables_dir), months, cfg)
+
+
+# Workbooks --------------------------------------------------------------------
+
+def workbook_export(spark: SparkSession, tables_dir: str,
+                    cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Write the month's review reports as workbooks; return the manifest of files."""
+    folder = f"{runs_root(spark, tables_dir)}/workbooks/as_of={cfg.as_of.isoformat()}"
+    return workbooks.report_workbooks(spark, tables_dir, folder,
+                                      BillingChain(spark, tables_dir, cfg))
