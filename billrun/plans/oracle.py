@@ -465,6 +465,7 @@ SELECT count(*) FILTER (WHERE NOT in_a OR NOT in_b) = 0 AS invoices_match FROM (
         "review_exceptions_strict": _with_strict(cfg, "SELECT * FROM review_strict"),
         "submission_strict": _with_strict(cfg, "SELECT * FROM submission_strict"),
         "monthly_prepare": _with(cfg, f"SELECT {ELIGIBLE_COLUMNS_SQL} FROM eligible"),
+        "eligible_invoices_stream": _with(cfg, f"SELECT {ELIGIBLE_COLUMNS_SQL} FROM eligible"),
         "po_validation": _with(cfg, "SELECT * FROM gate"),
         "submission_build": _with(cfg, "SELECT * FROM submission"),
         "monthly_billing_run": _with(cfg, "SELECT * FROM submission"),
