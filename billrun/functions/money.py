@@ -11,8 +11,12 @@ from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(18, 2)
 
-# White space at both ends, Unicode included (tabs, no-break spaces).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab to carriage return, space, next line,
+# no-break space, ogham space, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+WHITE_SPACE = ("\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 
 # Balance text on a PO line: "Available: $" then a comma-grouped number.
 AVAILABLE_PATTERN = r"Available: \$(\d{1,3}(?:,\d{3})*(?:\.\d+)?)"
@@ -24,7 +28,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_edges(c: Column | str) -> Column:
     """Remove white space at both ends, including tabs and Unicode spaces."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_money(c: Column | str) -> Column:

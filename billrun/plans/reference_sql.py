@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what each query returns.
 
-These statements are an independent second reading of the job, used by the
+These statements are an independent second statement of the job, used by the
 tests to check the Spark plans row for row. They run over the six inputs
 registered as views under their table names. Parameters come from a
 :class:`~billrun.config.BillingConfig`.
@@ -386,7 +386,7 @@ SELECT * FROM (VALUES
 ) t(step_order, step, rows_in, rows_out)""")
 
 
-def oracle_queries(cfg: BillingConfig = DEFAULT_CONFIG) -> dict[str, str]:
+def reference_queries(cfg: BillingConfig = DEFAULT_CONFIG) -> dict[str, str]:
     """Query name to DuckDB SQL, for the queries whose result SQL can state."""
     sent = cfg.as_of.strftime("%m/%d/%Y")
     alignment = """
@@ -480,3 +480,45 @@ LEFT JOIN members m ON m.site_po = c.site_po"""),
 SELECT invoice_number, CASE WHEN in_a THEN 'not_on_portal' ELSE 'not_submitted' END AS side
 FROM ({alignment}) WHERE NOT in_a OR NOT in_b"""),
     }
+
+
+# The statement of each query for the default run (as_of 2026-08-10), by query name.
+_DEFAULT_SQL = reference_queries()
+INVOICE_EXPORT_TYPED_SQL = _DEFAULT_SQL["invoice_export_typed"]
+ELIGIBLE_INVOICES_SQL = _DEFAULT_SQL["eligible_invoices"]
+SITE_TOTALS_SQL = _DEFAULT_SQL["site_totals"]
+PO_WORKLIST_SQL = _DEFAULT_SQL["po_worklist"]
+ROW_AUDIT_SQL = _DEFAULT_SQL["row_audit"]
+UNMATCHED_SITE_INVOICES_SQL = _DEFAULT_SQL["unmatched_site_invoices"]
+LOOKUP_DUPLICATES_SQL = _DEFAULT_SQL["lookup_duplicates"]
+COLOCATION_PAIR_KINDS_SQL = _DEFAULT_SQL["colocation_pair_kinds"]
+PO_LINES_SQL = _DEFAULT_SQL["po_lines"]
+SITE_BALANCES_SQL = _DEFAULT_SQL["site_balances"]
+BUDGET_GATE_SQL = _DEFAULT_SQL["budget_gate"]
+APPROVED_INVOICES_SQL = _DEFAULT_SQL["approved_invoices"]
+BUDGET_EXCEPTIONS_SQL = _DEFAULT_SQL["budget_exceptions"]
+CONSOLIDATION_GROUP_SIZES_SQL = _DEFAULT_SQL["consolidation_group_sizes"]
+CONSOLIDATION_MEMBERS_SQL = _DEFAULT_SQL["consolidation_members"]
+CONSOLIDATION_TOTALS_SQL = _DEFAULT_SQL["consolidation_totals"]
+MERGED_INVOICES_SQL = _DEFAULT_SQL["merged_invoices"]
+REVIEW_EXCEPTIONS_SQL = _DEFAULT_SQL["review_exceptions"]
+EXCEPTIONS_REPORT_SQL = _DEFAULT_SQL["exceptions_report"]
+SUBMISSION_SQL = _DEFAULT_SQL["submission"]
+TRACKING_SQL = _DEFAULT_SQL["tracking"]
+RECONCILE_VERDICT_SQL = _DEFAULT_SQL["reconcile_verdict"]
+ELIGIBLE_INVOICES_STRICT_SQL = _DEFAULT_SQL["eligible_invoices_strict"]
+SITE_TOTALS_STRICT_SQL = _DEFAULT_SQL["site_totals_strict"]
+SITE_BALANCES_STRICT_SQL = _DEFAULT_SQL["site_balances_strict"]
+BUDGET_GATE_STRICT_SQL = _DEFAULT_SQL["budget_gate_strict"]
+CONSOLIDATION_MEMBERS_STRICT_SQL = _DEFAULT_SQL["consolidation_members_strict"]
+MERGED_INVOICES_STRICT_SQL = _DEFAULT_SQL["merged_invoices_strict"]
+REVIEW_EXCEPTIONS_STRICT_SQL = _DEFAULT_SQL["review_exceptions_strict"]
+SUBMISSION_STRICT_SQL = _DEFAULT_SQL["submission_strict"]
+MONTHLY_PREPARE_SQL = _DEFAULT_SQL["monthly_prepare"]
+ELIGIBLE_INVOICES_STREAM_SQL = _DEFAULT_SQL["eligible_invoices_stream"]
+PO_VALIDATION_SQL = _DEFAULT_SQL["po_validation"]
+SUBMISSION_BUILD_SQL = _DEFAULT_SQL["submission_build"]
+MONTHLY_BILLING_RUN_SQL = _DEFAULT_SQL["monthly_billing_run"]
+PORTAL_RECONCILIATION_SQL = _DEFAULT_SQL["portal_reconciliation"]
+MONTHLY_BACKFILL_SQL = _DEFAULT_SQL["monthly_backfill"]
+PORTAL_DISCREPANCIES_SQL = _DEFAULT_SQL["portal_discrepancies"]

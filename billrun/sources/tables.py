@@ -71,6 +71,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its scan yields fewer splits than cores.
+
+    A large export arrives as many files and row groups, so this is a no-op
+    there; a single file with few row groups would otherwise be parsed by a
+    couple of tasks while the other cores wait.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 class Tables:
     """Lazy accessors for the six inputs of one folder."""
 
@@ -83,7 +94,7 @@ class Tables:
 
     @property
     def invoice_export(self) -> DataFrame:
-        return self._read("invoice_export")
+        return spread(self._read("invoice_export"))
 
     @property
     def site_master(self) -> DataFrame:

@@ -3,10 +3,10 @@
 import pytest
 
 from billrun import queries as q
-from billrun.plans.oracle import oracle_queries
+from billrun.plans.reference_sql import reference_queries
 from helpers import duck, rows_of, sql_rows
 
-SQL = oracle_queries()
+SQL = reference_queries()
 
 QUERIES = {
     "invoice_export_typed": q.invoice_export_typed,
