@@ -184,6 +184,12 @@ def eligible_invoices_strict(spark: SparkSession, tables_dir: str,
     return chain.eligible_strict
 
 
+def eligible_rejections(spark: SparkSession, tables_dir: str,
+                        cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Scoped invoice rows that strict eligibility rejects, with the reason."""
+    return BillingChain(spark, tables_dir, cfg).eligible_rejections
+
+
 def site_totals_strict(spark: SparkSession, tables_dir: str,
                        cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Own and cluster-pooled totals, one row per site and PO."""

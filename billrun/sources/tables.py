@@ -7,6 +7,7 @@ their leading zeros and a drifted file fails loudly at the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     IntegerType,
@@ -115,3 +116,42 @@ class Tables:
     @property
     def portal_invoices(self) -> DataFrame:
         return self._read("portal_invoices")
+
+
+# Timestamps in CSV files: ISO date and time with fraction and zone offset.
+TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: StructType,
+                   header_map: dict[str, str] | None = None, multi_line: bool = False,
+                   null_tokens: tuple[str, ...] = ()) -> DataFrame:
+    """Read a CSV export with a header into ``schema``, matching columns by name.
+
+    Every column is read as text, renamed through ``header_map`` (header text
+    to column name) and cast by name, so a reordered or widened file still
+    loads and codes keep their leading zeros. Cells equal to one of
+    ``null_tokens`` become null. ``multi_line`` allows quoted line breaks but
+    stops Spark from splitting a file, so it is off by default.
+    """
+    raw = (spark.read.option("header", True).option("escape", '"')
+           .option("multiLine", multi_line).option("inferSchema", False)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .option("timestampFormat", TIMESTAMP_TEXT).csv(path))
+    renamed = raw.withColumnsRenamed(header_map or {})
+    cols = []
+    for field in schema.fields:
+        if field.name in renamed.columns:
+            c = F.col(field.name)
+            if null_tokens:
+                c = F.when(~c.isin(*null_tokens), c)
+            cols.append(c.cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return renamed.select(*cols)
+
+
+def write_csv_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV files with a header, quoting as the reader expects."""
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("timestampFormat", TIMESTAMP_TEXT).csv(path))

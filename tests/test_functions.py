@@ -126,3 +126,18 @@ def test_tax_percent_half_even_and_zero_subtotal(spark):
                                "t decimal(18,2), s decimal(18,2)")
     got = [r[0] for r in df.select(tax_percent(F.col("t"), F.col("s"))).collect()]
     assert got == [Decimal("12.50"), Decimal("0.12"), None, None]
+
+
+def test_csv_round_trip_by_name(spark, data_dir, scratch):
+    import tempfile
+
+    from billrun.sources import Tables, read_csv_table, write_csv_table
+    from billrun.sources.tables import INVOICE_EXPORT
+
+    export = Tables(spark, f"{data_dir}/odd").invoice_export
+    folder = tempfile.mkdtemp(prefix="csv-", dir=scratch)
+    # Columns reversed in the file: the reader matches them by name.
+    write_csv_table(export.select(*reversed(export.columns)), f"{folder}/export")
+    back = read_csv_table(spark, f"{folder}/export", INVOICE_EXPORT, multi_line=True)
+    assert back.columns == export.columns
+    assert back.exceptAll(export).count() == 0 and export.exceptAll(back).count() == 0
