@@ -1,10 +1,13 @@
 """Gap-free numbering over a global order without a single-task window.
 
 ``dense_rank().over(Window.orderBy(k))`` moves every row into one task. Here
-the distinct keys are range-partitioned, checkpointed so that partition
-boundaries cannot change if a task is recomputed, numbered inside their
-partition, and shifted by the sizes of the partitions before them (a table
-of one row per partition, which is small by construction).
+the rows are written once to the checkpoint folder (so the plan above them
+runs once, and a lost executor re-reads them instead of recomputing it),
+their distinct keys
+are range-partitioned and checkpointed so that partition boundaries cannot
+change if a task is recomputed, numbered inside their partition, and
+shifted by the sizes of the partitions before them (a table of one row per
+partition, which is small by construction).
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billrun.session import checkpoint_dir
+from billrun.session import checkpoint_dir, stash
 
 _ID_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
@@ -27,6 +30,7 @@ def dense_sequence(df: DataFrame, key: str, name: str = "sequence_number",
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df = stash(df, "numbered")
     keys = (
         df.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
         .repartitionByRange(n, "_k").sortWithinPartitions("_k")

@@ -1,7 +1,10 @@
 """The billing stages of one month wired together over a folder of tables.
 
-Each property is a lazy DataFrame; nothing runs until an action or a write.
-The monthly runs (:mod:`billrun.plans.runs`) write these stages as tables and
+Each property is a DataFrame. Stages read once are lazy. The eligible rows
+feed the gate, the merge and the upload table several times over, so those
+stages read a Parquet copy of them (written once to the session's checkpoint
+folder) instead of scanning and parsing the export again for each use.
+The monthly runs (:mod:`billrun.plans.runs`) write the stages as tables and
 read them back, which cuts the lineage between runs.
 """
 
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billrun.config import DEFAULT_CONFIG, BillingConfig
 from billrun.plans import budget, eligibility, reconciliation, strict, submission
+from billrun.session import stash
 from billrun.sources import Tables
 
 
@@ -29,6 +33,11 @@ class BillingChain:
         t = self.tables
         return eligibility.eligible_invoices(t.invoice_export, t.site_master, t.colocation, self.cfg)
 
+    @cached_property
+    def eligible_shared(self) -> DataFrame:
+        """The eligible rows, checkpointed once for the stages that reuse them."""
+        return stash(self.eligible, "eligible")
+
     @cached_property
     def eligible_worklist(self) -> DataFrame:
         return eligibility.po_worklist(self.eligible)
@@ -47,7 +56,9 @@ class BillingChain:
 
     @cached_property
     def gate(self) -> DataFrame:
-        return budget.budget_gate(self.eligible, self.site_balances, self.cfg)
+        totals = eligibility.site_totals(self.eligible_shared)
+        balances = budget.site_balances(totals, self.po_lines, self.cfg)
+        return budget.budget_gate(self.eligible_shared, balances, self.cfg)
 
     @cached_property
     def approved(self) -> DataFrame:
@@ -67,7 +78,7 @@ class BillingChain:
 
     @cached_property
     def merged(self) -> DataFrame:
-        return submission.merged_invoices(self.eligible, self.budget_exceptions,
+        return submission.merged_invoices(self.eligible_shared, self.budget_exceptions,
                                           self.tables.consolidated_numbers)
 
     @cached_property
@@ -76,7 +87,7 @@ class BillingChain:
 
     @cached_property
     def submission(self) -> DataFrame:
-        return submission.submission(self.merged, self.review, self.po_lines, self.cfg)
+        return submission.submission(self.merged, None, self.po_lines, self.cfg)
 
     @cached_property
     def tracking(self) -> DataFrame:
@@ -91,6 +102,11 @@ class BillingChain:
         return strict.eligible_invoices_strict(t.invoice_export, t.site_master, t.colocation,
                                                self.cfg)
 
+    @cached_property
+    def eligible_strict_shared(self) -> DataFrame:
+        """The strict eligible rows, checkpointed once for the stages that reuse them."""
+        return stash(self.eligible_strict, "eligible-strict")
+
     @cached_property
     def eligible_rejections(self) -> DataFrame:
         t = self.tables
@@ -106,7 +122,9 @@ class BillingChain:
 
     @cached_property
     def gate_strict(self) -> DataFrame:
-        return strict.budget_gate_strict(self.eligible_strict, self.site_balances_strict)
+        totals = strict.site_totals_strict(self.eligible_strict_shared, self.tables.colocation)
+        balances = strict.site_balances_strict(totals, self.po_lines, self.cfg)
+        return strict.budget_gate_strict(self.eligible_strict_shared, balances)
 
     @cached_property
     def members_strict(self) -> DataFrame:
@@ -122,5 +140,4 @@ class BillingChain:
 
     @cached_property
     def submission_strict(self) -> DataFrame:
-        return strict.submission_strict(self.merged_strict, self.review_strict, self.po_lines,
-                                        self.cfg)
+        return strict.submission_strict(self.merged_strict, None, self.po_lines, self.cfg)

@@ -29,7 +29,7 @@ def _strip(x: str) -> str:
     return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
 
 
-TYPED_EXPORT_SQL = f"""
+_TYPED_CTE = f"""
 typed AS (
   SELECT internal_id, document_number,
     {_ts('invoice_date')} AS invoice_date,
@@ -71,7 +71,7 @@ eligible AS (
 )"""
 
 
-TOTALS_SQL = """
+_TOTALS_CTE = """
 total_groups AS (
   SELECT site, po, partner_site, CAST(coalesce(sum(total), 0) AS DECIMAL(18,2)) AS site_total
   FROM eligible WHERE site IS NOT NULL AND po IS NOT NULL GROUP BY site, po, partner_site
@@ -84,7 +84,7 @@ site_totals AS (
   FROM total_groups l LEFT JOIN total_groups r ON r.partner_site = l.site AND r.po = l.po
 )"""
 
-PO_LINES_SQL = f"""
+_PO_LINES_CTE = f"""
 lines AS (
   SELECT *, regexp_replace(source_file, '\\.xlsx$', '') AS po,
     CAST(replace(nullif(regexp_extract(item_amount,
@@ -260,7 +260,7 @@ kept AS (
   WHERE NOT EXISTS (SELECT 1 FROM budget_exceptions x WHERE x.internal_id = e.internal_id)
 )"""
     return ",".join([
-        TYPED_EXPORT_SQL, _scope_sql(cfg), TOTALS_SQL, PO_LINES_SQL, _budget_sql(cfg), kept,
+        _TYPED_CTE, _scope_sql(cfg), _TOTALS_CTE, _PO_LINES_CTE, _budget_sql(cfg), kept,
         merge_sql("kept", "merged"), review_sql("merged", "review", cfg), _submission_cte(cfg),
     ])
 
@@ -403,7 +403,7 @@ SELECT DATE '{cfg.as_of}', 'review', reason, held_back, internal_id, document_nu
   site_po, total
 FROM review"""
     return {
-        "invoice_export_typed": "WITH " + TYPED_EXPORT_SQL + "\nSELECT * FROM typed",
+        "invoice_export_typed": "WITH " + _TYPED_CTE + "\nSELECT * FROM typed",
         "eligible_invoices": _with(cfg, f"SELECT {ELIGIBLE_COLUMNS_SQL} FROM eligible"),
         "site_totals": _with(cfg, "SELECT * FROM site_totals"),
         "po_worklist": _with(cfg, """
@@ -435,7 +435,7 @@ SELECT p.site, p.colocated,
        THEN 'mutual' ELSE 'one_way' END AS kind,
   (SELECT count(*) FROM pairs x WHERE x.site = p.site) AS partners
 FROM pairs p""",
-        "po_lines": "WITH " + PO_LINES_SQL + "\nSELECT * FROM lines",
+        "po_lines": "WITH " + _PO_LINES_CTE + "\nSELECT * FROM lines",
         "site_balances": _with(cfg, "SELECT * FROM site_balances"),
         "budget_gate": _with(cfg, "SELECT * FROM gate"),
         "approved_invoices": _with(cfg, "SELECT * FROM approved"),

@@ -25,6 +25,7 @@ from billrun.plans.submission import (
     label_and_merge,
     review_exceptions_all_held,
     upload_table,
+    without_any_review,
 )
 
 
@@ -200,13 +201,15 @@ def review_exceptions_strict(merged: DataFrame, cfg: BillingConfig = DEFAULT_CON
     return review_exceptions_all_held(merged, cfg)
 
 
-def submission_strict(merged: DataFrame, review: DataFrame, lines: DataFrame,
+def submission_strict(merged: DataFrame, review: DataFrame | None, lines: DataFrame,
                       cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The upload table from strict merges: one PO line per merged row, review rows held back.
 
     The PO line is the chosen own line when one exists, else the partner's.
+    Without ``review`` the review rule is applied to each merged row directly.
     """
-    kept = merged.join(held_back_labels(review), "site_po", "left_anti")
+    kept = (merged.join(held_back_labels(review), "site_po", "left_anti") if review is not None
+            else without_any_review(merged, cfg))
     j = _chosen(kept, lines, cfg.key_width)
     rows = j.withColumn("po_line_number", F.coalesce("_own_line", "_par_line"))
     return upload_table(rows, cfg)

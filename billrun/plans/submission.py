@@ -74,17 +74,25 @@ def review_exceptions(merged: DataFrame, cfg: BillingConfig = DEFAULT_CONFIG) ->
             .withColumn("held_back", F.col("reason") == "mixed_dates"))
 
 
-def review_exceptions_all_held(merged: DataFrame, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Review rows where every reason holds the group back, including merged
-    groups that join several invoice numbers but found no consolidated number."""
-    unconsolidated = F.when(
+def _unconsolidated() -> Column:
+    return F.when(
         F.col("consolidated_number").isNull()
         & F.coalesce(F.col("document_number").contains(" + "), F.lit(False)),
         F.lit("no_consolidated_number"))
-    return (merged.withColumn("reason", F.explode(_review_reasons(cfg, [unconsolidated])))
+
+
+def review_exceptions_all_held(merged: DataFrame, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Review rows where every reason holds the group back, including merged
+    groups that join several invoice numbers but found no consolidated number."""
+    return (merged.withColumn("reason", F.explode(_review_reasons(cfg, [_unconsolidated()])))
             .withColumn("held_back", F.lit(True)))
 
 
+def without_any_review(merged: DataFrame, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Merged rows with no review reason at all, held-back keyword rows included."""
+    return merged.where(F.size(_review_reasons(cfg, [_unconsolidated()])) == 0)
+
+
 REPORT_COLUMNS = ("as_of", "stage", "reason", "held_back", "internal_ids", "document_number",
                   "site", "po", "site_po", "total")
 
@@ -213,8 +221,22 @@ def held_back_labels(review: DataFrame) -> DataFrame:
     return review.where(F.col("held_back")).select("site_po").distinct()
 
 
-def submission(merged: DataFrame, review: DataFrame, lines: DataFrame,
+def not_held_back(merged: DataFrame, review: DataFrame | None,
+                  cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Merged rows whose label is not held back for review.
+
+    With ``review`` (for instance a stored review table) its held-back labels
+    are removed. Without it the review rule is applied to each merged row
+    directly, which is the same since a row's reasons depend only on that
+    row, and saves computing the merge twice.
+    """
+    if review is not None:
+        return merged.join(held_back_labels(review), "site_po", "left_anti")
+    return merged.where(~F.array_contains(_review_reasons(cfg), "mixed_dates"))
+
+
+def submission(merged: DataFrame, review: DataFrame | None, lines: DataFrame,
                cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The upload table: merged rows not held back, one line per PO line pairing."""
-    kept = merged.join(held_back_labels(review), "site_po", "left_anti")
+    kept = not_held_back(merged, review, cfg)
     return upload_table(with_po_line_numbers(kept, lines, cfg.key_width), cfg)

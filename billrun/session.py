@@ -7,8 +7,9 @@ shared location once; nothing here falls back to a machine-local folder.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.billrun.outputDir"
 
@@ -65,3 +66,16 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
 }
+
+
+def stash(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared checkpoint folder and return it read back.
+
+    Used where one intermediate feeds several later steps: the plan above it
+    runs once, the copy is columnar (later reads prune columns and push
+    filters down), and its lineage is cut, so a lost executor re-reads the
+    files instead of recomputing them. Each call writes a new folder.
+    """
+    folder = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/billrun-{name}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
