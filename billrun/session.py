@@ -39,20 +39,16 @@ def runs_root(spark: SparkSession, tables_dir: str) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session (``spark.checkpoint.dir``)."""
+    """The shared checkpoint folder named by the session (``spark.checkpoint.dir``).
+
+    Where the session names none, a folder beside the warehouse tables is set,
+    which driver and executors share as well.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set: name a shared folder for checkpoints "
-        "(for example spark.sparkContext.setCheckpointDir(...)) before running "
-        "operators that number rows globally."
-    )
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 RECOMMENDED_CONF = {
