@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billrun.llm.grams import character_grams, sample_by_class, unit_rows, word_grams
+from billrun.llm.grams import character_grams, sample_by_class, word_grams
 from billrun.llm.words import Words, slices, split_words, text_bytes
 
 #: A text fails with fewer words, or when more than this percentage of its words stand in repeated windows.
@@ -88,8 +88,10 @@ def _features(column: pa.Array) -> np.ndarray:
 
 
 def _scaled(present: np.ndarray) -> np.ndarray:
-    half = present.shape[1] // 2
-    return np.concatenate((unit_rows(present[:, :half]), unit_rows(present[:, half:])), axis=1)
+    out, half = present.astype(np.float32), present.shape[1] // 2
+    for part in (out[:, :half], out[:, half:]):
+        part /= np.sqrt(np.maximum(part.sum(axis=1, keepdims=True), 1))
+    return out
 
 
 @dataclass
@@ -118,21 +120,28 @@ def _newton(rows: np.ndarray, wanted: np.ndarray, weight: np.ndarray, ridge: flo
     return found
 
 
-def _fit(rows: np.ndarray, wanted: np.ndarray, share: np.ndarray) -> Regression:
-    """Fit on three quarters of the rows, calibrate on the rest; ``share`` is how many documents a row stands for."""
+def _fit(rows: np.ndarray, alike: np.ndarray, wanted: np.ndarray, share: np.ndarray) -> Regression:
+    """Fit on three quarters of the rows, calibrate on the rest.
+
+    ``alike`` holds the products of all pairs of rows, ``share`` how many documents a row stands for.
+    """
     if len(set(wanted)) < 2:
         # One class teaches no difference: everything is what all rows are.
         return Regression(np.zeros(rows.shape[1], np.float32), 1.0, 50.0 if len(wanted) and wanted[0] else -50.0)
     test = np.arange(len(rows)) % 4 == 3
     weight = np.where(wanted, 0.5 / max(wanted[~test].sum(), 1), 0.5 / max((~wanted[~test]).sum(), 1))
-    # The solution lies in the span of the rows: an orthogonal basis of it keeps the system small.
-    values, vectors = np.linalg.eigh((rows[~test] @ rows[~test].T).astype(np.float64))
+    # The solution is a sum of rows, so their products are all that the fit needs.
+    values, vectors = np.linalg.eigh(alike[np.ix_(~test, ~test)])
     keep = values > 1e-6 * values.max()
-    basis = (rows[~test].T @ (vectors[:, keep] / np.sqrt(values[keep]))).astype(np.float32)
-    inner = np.column_stack((rows[~test] @ basis, np.ones((~test).sum())))
-    weights = basis @ _newton(inner, wanted[~test], weight[~test], _RIDGE / len(rows))[:-1].astype(np.float32)
-    sums = rows[test] @ weights if len(set(wanted[test])) == 2 else rows @ weights
-    labels, shares = (wanted[test], share[test]) if len(set(wanted[test])) == 2 else (wanted, share)
+    basis = vectors[:, keep] / np.sqrt(values[keep])
+    inner = np.column_stack((alike[np.ix_(~test, ~test)] @ basis, np.ones((~test).sum())))
+    by_row = np.zeros(len(rows))
+    by_row[~test] = basis @ _newton(inner, wanted[~test], weight[~test], _RIDGE / len(rows))[:-1]
+    weights, sums = by_row.astype(np.float32) @ rows, alike @ by_row
+    if len(set(wanted[test])) == 2:
+        sums, labels, shares = sums[test], wanted[test], share[test]
+    else:
+        labels, shares = wanted, share
     slope, shift = _newton(np.column_stack((sums, np.ones(len(sums)))), labels, shares / shares.sum(), 1e-6)
     return Regression(weights, float(slope), float(shift))
 
@@ -162,7 +171,9 @@ def train(documents: DataFrame, labels: DataFrame) -> tuple[Regression, Regressi
     packed = np.frombuffer(b"".join(rows.bits), dtype=np.uint8).reshape(len(rows), -1)
     scaled = _scaled(np.unpackbits(packed, axis=1))
     share = (rows.class_rows / rows.groupby(["quality", "toxic"]).bits.transform("size")).to_numpy()
-    return _fit(scaled, (rows.quality == 0).to_numpy(), share), _fit(scaled, (rows.toxic == 1).to_numpy(), share)
+    alike = (scaled @ scaled.T).astype(np.float64)
+    return (_fit(scaled, alike, (rows.quality == 0).to_numpy(), share),
+            _fit(scaled, alike, (rows.toxic == 1).to_numpy(), share))
 
 
 def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
