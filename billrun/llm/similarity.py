@@ -5,13 +5,14 @@ enough must share one of the first few shingles of each in any fixed order, so
 documents are listed under those only. Shingles that many documents repeat
 come last in that order, which keeps the lists of common passages short.
 
-Documents that meet in a list are compared in tiles: one document against
-others of fitting size. Bitmaps of the hashed shingles bound the overlap from
-above by bit counts; only pairs that pass are intersected exactly.
+Documents that meet in a list and are of fitting size are compared by bitmaps
+of their hashed shingles, whose bit counts bound the overlap from above. Pairs
+that pass are tiled, one document against several others, and their sorted
+shingles are intersected exactly.
 
 A group of copies is never compared pair by pair: each document is first
-compared with the one it shares most lists with, and only pairs that are still
-in different components afterwards are compared at all.
+compared with one that it shares many lists with, a few times over, and only
+pairs that are still in different components afterwards are compared at all.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billrun.llm.components import connected_components
+from billrun.llm.groups import whole_groups
 from billrun.llm.words import Words, slices, split_words
 from billrun.session import stash
 
@@ -32,11 +34,17 @@ SHINGLE_WORDS = 5
 THRESHOLD = Fraction(4, 5)
 #: Repeats within one scan partition from which a shingle may be called common. Only the order of
 #: shingles depends on it and on the next: any order finds every link.
-COMMON_IN_PARTITION = 4
+COMMON_IN_PARTITION = 2
 MAX_COMMON = 500_000
+#: Times that each document is compared with one other before all pairs still open are.
+STAR_ROUNDS = 2
 #: Parts that a tile's documents may be dealt to, each with a copy of the one they are compared with.
 TILE_PARTS = 64
-_BITMAP_BITS = 4096
+#: Documents of a list that are compared at once; longer lists are cut into tiles, and each tile meets each.
+TILE_ROWS = 512
+_SHORT_WORDS = 8
+#: Rows of two numbers that a join may broadcast; larger sides are shuffled.
+BROADCAST_ROWS = 1_000_000
 _SIGN = np.uint64(1 << 63)
 
 
@@ -93,17 +101,18 @@ def common_shingles(documents: DataFrame, k: int) -> np.ndarray:
 
 
 def _lists(documents: DataFrame, common: np.ndarray, k: int, threshold: Fraction) -> DataFrame:
-    """A row per document and shingle it is listed under: ``key, size, node``; ``node`` stands for equal sets."""
+    """A row per document and shingle it is listed under: ``key, size, rest, node``.
+
+    ``node`` stands for equal sets; ``rest`` is how many of its shingles come from this one on.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(common)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = shared.value
         for _, sets in _sets(batches, k):
-            keys, sizes, nodes = [], [], []
-            for found in sets:
+            keys, sizes, rests, nodes = [], [], [], []
+            for node, found in {_fingerprint(f): f for f in sets if len(f)}.items():
                 n = len(found)
-                if not n:
-                    continue
                 if len(order):
                     at = np.searchsorted(order, found)
                     often = order[np.minimum(at, len(order) - 1)] == found
@@ -113,86 +122,172 @@ def _lists(documents: DataFrame, common: np.ndarray, k: int, threshold: Fraction
                 first = ranked[:n - -(-threshold.numerator * n // threshold.denominator) + 1]
                 keys.append(first)
                 sizes.append(np.full(len(first), n))
-                nodes.append(np.full(len(first), _fingerprint(found)))
+                rests.append(n - np.arange(len(first)))
+                nodes.append(np.full(len(first), node))
             if keys:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array((np.concatenate(keys) ^ _SIGN).view(np.int64)),
-                     pa.array(np.concatenate(sizes).astype(np.int32)), pa.array(np.concatenate(nodes))],
-                    names=["key", "size", "node"])
+                     pa.array(np.concatenate(sizes).astype(np.int32)),
+                     pa.array(np.concatenate(rests).astype(np.int32)), pa.array(np.concatenate(nodes))],
+                    names=["key", "size", "rest", "node"])
+
+    return documents.select("text").mapInArrow(emit, "key long, size int, rest int, node long")
+
 
-    return documents.select("text").mapInArrow(emit, "key long, size int, node long")
+def _bitmap(found: np.ndarray) -> bytes:
+    """Parity of the shingles hashed to each bit, with two to four bits for a shingle.
 
+    Two sets differ in at least as many shingles as their bitmaps in bits.
+    """
+    bits = max(8, 1 << (2 * len(found) - 1).bit_length())
+    odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def _may_link(left: bytes, right: bytes, total: int, threshold: Fraction) -> bool:
+    """Whether bit counts allow two sets of ``total`` shingles together to overlap enough."""
+    if len(left) > len(right):
+        left, right = right, left
+    a, b, bits = int.from_bytes(left, "little"), int.from_bytes(right, "little"), 8 * len(right)
+    while bits > 8 * len(left):  # halves of a longer bitmap add up to the shorter one
+        bits //= 2
+        b = (b >> bits) ^ (b & (1 << bits) - 1)
+    differ = (a ^ b).bit_count()
+    return threshold.denominator * (total - differ) >= threshold.numerator * (total + differ)
+
+
+def _promising(pairs: DataFrame, signatures: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs ``a, b`` whose bitmaps allow a link."""
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = [_may_link(x, y, n, threshold) for n, x, y in zip(*(c.to_pylist() for c in batch.columns[2:]))]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-def _bitmap(found: np.ndarray) -> np.ndarray:
-    """Packed parity of the shingles hashed to each bit: sets differ in at least as many shingles as bits."""
-    odd = np.bincount((found & np.uint64(_BITMAP_BITS - 1)).astype(np.int64), minlength=_BITMAP_BITS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+    a, b = (signatures.select(F.col("node").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("bitmap").alias(f"bits_{c}"))
+            for c in "ab")
+    return (pairs.join(a, "a").join(b, "b").select("a", "b", F.expr("n_a + n_b"), "bits_a", "bits_b")
+            .mapInArrow(bound, "a long, b long"))
 
 
-def _linked(left: np.ndarray, right: list[np.ndarray], threshold: Fraction) -> list[bool]:
-    """Which of the sets ``right`` overlap ``left`` by ``threshold`` of their union."""
-    num, den = threshold.numerator, threshold.denominator
-    differ = np.bitwise_count(np.stack([_bitmap(r) for r in right]) ^ _bitmap(left)).sum(axis=1)
-    out = []
-    for other, bits in zip(right, differ):
-        total = len(left) + len(other)
-        if den * (total - int(bits)) < num * (total + int(bits)):
-            out.append(False)
-            continue
-        both = len(np.intersect1d(left, other, assume_unique=True))
-        out.append(den * both >= num * (total - both))
-    return out
-
-
-def _verify(pairs: DataFrame, members: DataFrame, documents: DataFrame, k: int, threshold: Fraction) -> DataFrame:
-    """The pairs ``a, b`` of nodes that overlap enough.
-
-    Each side's shingles are rebuilt from one document of the node. Pairs are
-    tiled by ``a``; a tile with very many documents is dealt to ``TILE_PARTS`` parts.
+def _linked(left: np.ndarray, right: np.ndarray, threshold: Fraction) -> bool:
+    """Whether two sorted sets overlap by ``threshold`` of their union."""
+    both = len(np.intersect1d(left, right, assume_unique=True))
+    return threshold.denominator * both >= threshold.numerator * (len(left) + len(right) - both)
+
+
+def _if_small(df: DataFrame) -> DataFrame:
+    """A stored table of two or three numbers a row, to be broadcast if it is small enough."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def _verify(pairs: DataFrame, signatures: DataFrame, documents: DataFrame, k: int, threshold: Fraction) -> DataFrame:
+    """The pairs ``a, b`` of nodes that overlap enough, stored.
+
+    Shingles are rebuilt from one document of each node that bitmaps leave over.
+    Pairs are tiled by ``a``; a tile with very many documents is dealt to ``TILE_PARTS`` parts.
     """
+    pairs = stash(_promising(pairs, signatures, threshold), "promising-pairs")
     part = F.pmod(F.xxhash64("b"), F.lit(TILE_PARTS)).cast("int")
     heads = pairs.select("a", part.alias("part"), F.col("a").alias("node"), F.lit(0).alias("role")).distinct()
-    tiles = heads.union(pairs.select("a", part, "b", F.lit(1)))
-    wanted = tiles.select("node").distinct().join(members, "node").select("node", "doc_id")
+    tiles = stash(heads.union(pairs.select("a", part, "b", F.lit(1))), "tiles")
+    wanted = stash(tiles.select("node").distinct().join(signatures.select("node", "doc_id"), "node"), "wanted")
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in _sets(batches, k):
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([s.tobytes() for s in sets], pa.binary())],
                                              names=["node", "shingles"])
 
-    sets = (documents.select("doc_id", "text").join(wanted, "doc_id").select("node", "text")
+    sets = (documents.select("doc_id", "text").join(_if_small(wanted), "doc_id").select("node", "text")
             .mapInArrow(rebuild, "node long, shingles binary"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile, left = None, None
+        left = np.zeros(0, dtype=np.uint64)
         for batch in batches:
-            hits_a, hits_b = [], []
-            waiting: list[tuple[int, np.ndarray]] = []
-
-            def flush() -> None:
-                if waiting:
-                    linked = _linked(left, [s for _, s in waiting], threshold)
-                    good = [node for (node, _), ok in zip(waiting, linked) if ok]
-                    hits_a.extend([tile[0]] * len(good))
-                    hits_b.extend(good)
-                    waiting.clear()
-
-            for a, part, role, node, shingles in zip(*(batch.column(i).to_pylist() for i in range(5))):
+            links = []
+            for a, role, node, shingles in zip(*(c.to_pylist() for c in batch.columns)):
                 found = np.frombuffer(shingles, dtype=np.uint64)
                 if role == 0:
-                    flush()
-                    tile, left = (a, part), found
-                else:
-                    waiting.append((node, found))
-                    if len(waiting) == 256:
-                        flush()
-            flush()
-            yield pa.RecordBatch.from_arrays([pa.array(hits_a, pa.int64()), pa.array(hits_b, pa.int64())],
+                    left = found
+                elif _linked(left, found, threshold):
+                    links.append((a, node))
+            yield pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)],
                                              names=["a", "b"])
 
-    return (tiles.join(sets, "node").select("a", "part", "role", "node", "shingles")
-            .repartition("a", "part").sortWithinPartitions("a", "part", "role")
-            .mapInArrow(compare, "a long, b long"))
+    return stash(sets.join(_if_small(tiles), "node").repartition("a", "part").sortWithinPartitions("a", "part", "role")
+                 .select("a", "role", "node", "shingles").mapInArrow(compare, "a long, b long"), "links")
+
+
+def _open_lists(met: DataFrame, links: DataFrame) -> DataFrame:
+    """Lists whose documents are in several components under ``links``, with each one's ``component``."""
+    placed = (met.join(connected_components(links), "node", "left")
+              .select("key", "size", "rest", "node", F.coalesce("component", "node").alias("component")).distinct())
+    mixed = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
+    return stash(placed.join(mixed.select("key"), "key", "left_semi"), "open-lists")
+
+
+def _partners(lists: DataFrame, turn: int) -> DataFrame:
+    """For each listed node ``b`` one node ``a`` of another component, which it meets in many lists.
+
+    Each list offers two of its components, others in each turn.
+    """
+    offer = F.struct(F.xxhash64("component", F.lit(turn)).alias("draw"), "component", "node")
+    offers = lists.groupBy("key").agg(F.min(offer).alias("lo"), F.max(offer).alias("hi"))
+    partner = F.when(F.col("lo.component") != F.col("component"), F.col("lo.node")).otherwise(F.col("hi.node"))
+    return (lists.join(offers, "key").select("node", partner.alias("partner")).groupBy("node", "partner").count()
+            .groupBy("node").agg(F.max(F.struct("count", "partner")).alias("best"))
+            .select(F.col("best.partner").alias("a"), F.col("node").alias("b")))
+
+
+def _shorten(bitmap: bytes) -> bytes:
+    """A bitmap folded to at most ``_SHORT_WORDS`` words of 64 bits."""
+    words = np.frombuffer(bitmap, dtype=np.uint8)
+    if len(words) <= 8 * _SHORT_WORDS:
+        return bitmap
+    return np.bitwise_xor.reduce(words.reshape(-1, 8 * _SHORT_WORDS), axis=0).tobytes()
+
+
+def _within_lists(lists: DataFrame, signatures: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs ``a, b`` of a list and of different components that sizes and short bitmaps allow to link."""
+    num, den = threshold.numerator, threshold.denominator
+    types = [("size", np.int64), ("rest", np.int64), ("node", np.int64), ("component", np.int64)]
+
+    def compare(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        size, rest, node, component = (rows.column(name).to_numpy().astype(kind) for name, kind in types)
+        side = rows.column("side").to_numpy()
+        # Halves of a longer bitmap add up to the shorter one.
+        maps = rows.column("bitmap").to_pylist()
+        length = min(8 * _SHORT_WORDS, *(len(m) for m in maps))
+        bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(m, np.uint8).reshape(-1, length), axis=0) for m in maps])
+        left, right = np.flatnonzero(side != 2), np.flatnonzero(side != 1)
+        i, j = (x.ravel() for x in np.meshgrid(left, right, indexing="ij"))
+        total, small, large = size[i] + size[j], np.minimum(size[i], size[j]), np.maximum(size[i], size[j])
+        # The first shingle that two linked sets share leaves enough of both for the overlap they need.
+        fit = ((component[i] != component[j]) & ((side[i] != 0) | (node[i] < node[j])) & (den * small >= num * large)
+               & ((num + den) * np.minimum(rest[i], rest[j]) >= num * total))
+        i, j, total = i[fit], j[fit], total[fit]
+        differ = np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1, dtype=np.int64)
+        fit = den * (total - differ) >= num * (total + differ)
+        return np.minimum(node[i], node[j])[fit], np.maximum(node[i], node[j])[fit]
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in whole_groups(batches, ["key", "x", "y"]):
+            found = [compare(rows) for rows in group]
+            both = np.unique(np.concatenate([np.column_stack(f) for f in found]), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
+
+    tiles = lists.groupBy("key").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("tiles"))
+    tile = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
+    # A row goes to its own tile (side 0), and as left or right side to those of its tile with each other one.
+    placed = (lists.join(tiles, "key").withColumn("tile", tile)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+              .select("key", F.least("tile", "other").alias("x"), F.greatest("tile", "other").alias("y"),
+                      F.expr("CASE WHEN tile = other THEN 0 WHEN tile < other THEN 1 ELSE 2 END").alias("side"),
+                      "size", "rest", "node", "component"))
+    short = F.udf(_shorten, "binary")
+    return (placed.join(stash(signatures.select("node", short("bitmap").alias("bitmap")), "short-bitmaps"), "node")
+            .repartition("key", "x", "y").sortWithinPartitions("key", "x", "y")
+            .select("key", "x", "y", "side", "size", "rest", "node", "component", "bitmap")
+            .mapInArrow(pairs, "a long, b long").distinct())
 
 
 def near_duplicates(documents: DataFrame, k: int = SHINGLE_WORDS, threshold: Fraction = THRESHOLD) -> DataFrame:
@@ -203,47 +298,33 @@ def near_duplicates(documents: DataFrame, k: int = SHINGLE_WORDS, threshold: Fra
     anything but ASCII white space, ASCII letters in lower case. A null or
     empty text has no shingles and no links. Document ids are unique integers.
     """
+    spark = documents.sparkSession
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in _sets(batches, k):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([_fingerprint(s) if len(s) else None for s in sets], pa.int64())],
-                names=["doc_id", "n_shingles", "node"])
+                 pa.array([_fingerprint(s) if len(s) else None for s in sets], pa.int64()),
+                 pa.array([_bitmap(s) if len(s) else None for s in sets], pa.binary())],
+                names=["doc_id", "n_shingles", "node", "bitmap"])
 
-    sized = stash(documents.select("doc_id", "text").mapInArrow(measure, "doc_id long, n_shingles long, node long"),
-                  "shingle-sets")
+    sized = stash(documents.select("doc_id", "text")
+                  .mapInArrow(measure, "doc_id long, n_shingles long, node long, bitmap binary"), "shingle-sets")
     members = sized.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    signatures = stash(sized.join(members, ["node", "doc_id"]), "signatures")
 
     lists = _lists(documents, common_shingles(documents, k), k, threshold)
-    entry = F.struct("node", "size")
-    heads = (lists.groupBy("key").agg(F.min(entry).alias("head"), F.max("node").alias("last"))
-             .where("head.node != last").select("key", F.col("head.node").alias("head"), F.col("head.size").alias("head_size")))
-    met = stash(lists.join(heads, "key"), "shingle-lists")
+    shared = (lists.groupBy("key").agg(F.count("*").alias("rows"))
+             .where("rows > 1").select("key"))
+    met = stash(lists.join(shared, "key"), "shingle-lists")
 
-    # First each document against the head it shares most lists with, among those of fitting size.
-    num, den = threshold.numerator, threshold.denominator
-    fits = f"{den} * least({{0}}, {{1}}) >= {num} * greatest({{0}}, {{1}})"
-    best = (met.where("node != head").where(fits.format("size", "head_size"))
-            .groupBy("node", "head").count()
-            .groupBy("node").agg(F.max(F.struct("count", "head")).alias("best"))
-            .select(F.col("best.head").alias("a"), F.col("node").alias("b")))
-    links = stash(_verify(best, members, documents, k, threshold), "links")
-    found = connected_components(links)
-
-    # Then whatever still meets across components.
-    placed = met.join(found, "node", "left").select("key", "size", "node",
-                                                    F.coalesce("component", "node").alias("component")).distinct()
-    mixed = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
-    open_lists = placed.join(mixed.select("key"), "key", "left_semi")
-    other = open_lists.select("key", *(F.col(c).alias(f"other_{c}") for c in ("size", "node", "component")))
-    pairs = (open_lists.join(other, "key").where("node < other_node and component != other_component")
-             .where(fits.format("size", "other_size"))
-             .select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
-             .join(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    more = stash(_verify(stash(pairs, "open-pairs"), members, documents, k, threshold), "links")
-    found = connected_components(links.unionByName(more))
-
-    by_node = sized.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    links = spark.createDataFrame([], "a long, b long")
+    for turn in range(STAR_ROUNDS):
+        links = links.unionByName(_verify(_partners(_open_lists(met, links), turn), signatures, documents, k, threshold))
+    pairs = _within_lists(_open_lists(met, links), signatures, threshold)
+    found = connected_components(links.unionByName(_verify(pairs, signatures, documents, k, threshold)))
+
+    by_node = sized.drop("bitmap").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = (by_node.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id")))
     return (by_node.join(smallest, "component", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
