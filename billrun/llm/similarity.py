@@ -283,7 +283,7 @@ def _within_lists(lists: DataFrame, signatures: DataFrame, threshold: Fraction)
               .select("key", F.least("tile", "other").alias("x"), F.greatest("tile", "other").alias("y"),
                       F.expr("CASE WHEN tile = other THEN 0 WHEN tile < other THEN 1 ELSE 2 END").alias("side"),
                       "size", "rest", "node", "component"))
-    short = F.udf(_shorten, "binary")
+    short = F.udf(_shorten, "binary", useArrow=False)
     return (placed.join(stash(signatures.select("node", short("bitmap").alias("bitmap")), "short-bitmaps"), "node")
             .repartition("key", "x", "y").sortWithinPartitions("key", "x", "y")
             .select("key", "x", "y", "side", "size", "rest", "node", "component", "bitmap")
