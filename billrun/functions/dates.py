@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from billrun.functions.money import strip_edges
 
 # (shape, Spark datetime format) pairs of the export's date text.
 DATE_FORMATS = (
@@ -28,7 +27,7 @@ def _col(c: Column | str) -> Column:
 
 def parse_timestamp(c: Column | str, name: str = "date") -> Column:
     """Date text to ``timestamp_ntz`` (no time means midnight); bad text fails the job."""
-    text = strip_edges(c)
+    text = _col(c)
     expr = None
     for shape, fmt in DATE_FORMATS:
         branch = F.to_timestamp_ntz(text, F.lit(fmt))
@@ -39,11 +38,11 @@ def parse_timestamp(c: Column | str, name: str = "date") -> Column:
 
 
 def try_parse_timestamp(c: Column | str) -> Column:
-    """As :func:`parse_timestamp`, but text of no known shape gives null."""
-    text = strip_edges(c)
+    """As :func:`parse_timestamp`, but text of no known shape and impossible dates give null."""
+    text = _col(c)
     expr = None
     for shape, fmt in DATE_FORMATS:
-        branch = F.to_timestamp_ntz(text, F.lit(fmt))
+        branch = F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
         expr = (F.when(text.rlike(shape), branch) if expr is None
                 else expr.when(text.rlike(shape), branch))
     return expr

@@ -4,12 +4,14 @@ The job stops three times for outside work (looking POs up on the portal,
 creating consolidated invoices, the portal receiving them), so it is four
 runs: prepare, validate, submit and reconcile. Each run reads the tables the
 earlier runs wrote for the same ``as_of`` (a partition-pruned scan, which
-also cuts the lineage between runs), writes its own tables with dynamic
-partition overwrite and returns its main table read back from storage.
+also cuts the lineage between runs), replaces its own tables of that month
+and returns its main table read back from storage.
 
 Reruns are safe: every table is a pure function of the inputs and ``as_of``,
 and a write replaces only that month's partitions, so a run stopped at any
-point and started again ends with the same tables as an uninterrupted one.
+point and started again ends with the same tables as an uninterrupted one. A
+run is marked complete with its parameters; starting it again takes back its
+mark and those of the runs that build on it.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,24 +37,32 @@ from billrun.sources.outputs import (
 RUNS = ("prepare", "validate", "submit", "reconcile")
 
 
-def _run_log(spark: SparkSession, run: str) -> DataFrame:
-    return spark.range(1).select(F.lit(True).alias("complete"), F.lit(run).alias("run"))
+def _mark(spark: SparkSession, root: str, run: str, cfg: BillingConfig, complete: bool) -> None:
+    """Record with which parameters a run was completed, or that it no longer is."""
+    row = spark.range(1).select(F.lit(complete).alias("complete"), F.lit(run).alias("run"),
+                                F.lit(repr(cfg)).alias("parameters"))
+    write_month(row, f"{root}/run_log", run, cfg.as_of)
 
 
-def _mark_done(spark: SparkSession, root: str, run: str, as_of: dt.date) -> None:
-    write_month(_run_log(spark, run), root, "run_log", as_of, extra_partitions=("run",))
+def _start(spark: SparkSession, root: str, run: str, cfg: BillingConfig) -> None:
+    """Take back the marks of this run and of those that build on it."""
+    for name in RUNS[RUNS.index(run):]:
+        _mark(spark, root, name, cfg, complete=False)
 
 
-def completed_runs(spark: SparkSession, root: str, as_of: dt.date) -> set[str]:
-    """Names of the runs recorded as complete for ``as_of`` (at most four rows)."""
-    like = _run_log(spark, "prepare").schema
-    try:
-        log = read_month(spark, root, "run_log", as_of, like)
-        return {r["run"] for r in log.select("run").distinct().collect()}
-    except Exception as exc:  # no run has completed yet, so the log folder is absent
-        if "PATH_NOT_FOUND" in str(exc):
-            return set()
-        raise
+def completed_runs(spark: SparkSession, root: str, cfg: BillingConfig) -> set[str]:
+    """Names of the runs recorded as complete for ``cfg``, its run date and all other parameters."""
+    done = set()
+    for run in RUNS:
+        try:
+            mark = read_month(spark, f"{root}/run_log", run, cfg.as_of).first()
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            continue
+        if mark and mark["complete"] and mark["parameters"] == repr(cfg):
+            done.add(run)
+    return done
 
 
 def monthly_prepare(spark: SparkSession, tables_dir: str, root: str,
@@ -61,6 +72,7 @@ def monthly_prepare(spark: SparkSession, tables_dir: str, root: str,
     The row audit is written first: it parses every money and date value of
     the export, so bad text fails the run before any other table is written.
     """
+    _start(spark, root, "prepare", cfg)
     chain = BillingChain(spark, tables_dir, cfg)
     t = chain.tables
     audit = eligibility.row_audit(t.invoice_export, t.site_master, t.colocation, cfg)
@@ -68,7 +80,7 @@ def monthly_prepare(spark: SparkSession, tables_dir: str, root: str,
     eligible = write_and_read(chain.eligible, root, "eligible", cfg.as_of)
     write_month(eligibility.site_totals(eligible), root, "site_totals", cfg.as_of)
     write_month(eligibility.po_worklist(eligible), root, "po_worklist", cfg.as_of)
-    _mark_done(spark, root, "prepare", cfg.as_of)
+    _mark(spark, root, "prepare", cfg, complete=True)
     return eligible
 
 
@@ -79,9 +91,10 @@ def monthly_validate(spark: SparkSession, tables_dir: str, root: str,
     Returns the budget gate. The gate is written once and approved rows and
     exceptions are read from it, so its joins run once.
     """
+    _start(spark, root, "validate", cfg)
     chain = BillingChain(spark, tables_dir, cfg)
-    eligible = read_month(spark, root, "eligible", cfg.as_of, chain.eligible.schema)
-    totals = read_month(spark, root, "site_totals", cfg.as_of, chain.site_totals.schema)
+    eligible = read_month(spark, root, "eligible", cfg.as_of)
+    totals = read_month(spark, root, "site_totals", cfg.as_of)
     lines = write_and_read(chain.po_lines, root, "po_lines", cfg.as_of)
     balances = write_and_read(budget.site_balances(totals, lines, cfg), root, "site_balances",
                               cfg.as_of)
@@ -89,17 +102,17 @@ def monthly_validate(spark: SparkSession, tables_dir: str, root: str,
                           cfg.as_of)
     approved = write_and_read(budget.approved_invoices(gate), root, "approved", cfg.as_of)
     exceptions = write_and_read(budget.budget_exceptions(gate), root, "exceptions", cfg.as_of)
-    write_exceptions_stage(submit.exceptions_report(exceptions, None, cfg), root)
+    write_exceptions_stage(submit.exceptions_report(exceptions, None, cfg), root, cfg.as_of, "budget")
     members = write_and_read(budget.consolidation_members(approved), root,
                              "consolidation_members", cfg.as_of)
     write_month(budget.consolidation_totals(members), root, "consolidation_totals", cfg.as_of)
-    _mark_done(spark, root, "validate", cfg.as_of)
+    _mark(spark, root, "validate", cfg, complete=True)
     return gate
 
 
-def write_exceptions_stage(report: DataFrame, root: str) -> None:
-    """Replace one stage of one month in the exceptions report (``report`` carries both keys)."""
-    write_month(report, root, "exceptions_report", None, extra_partitions=("stage",))
+def write_exceptions_stage(report: DataFrame, root: str, as_of: dt.date, stage: str) -> None:
+    """Replace one stage of one month in the exceptions report."""
+    write_month(report, root, "exceptions_report", as_of, stage=stage)
 
 
 def monthly_submit(spark: SparkSession, tables_dir: str, root: str,
@@ -109,18 +122,19 @@ def monthly_submit(spark: SparkSession, tables_dir: str, root: str,
     Invoices are excluded by the budget exceptions of the validate run only,
     never by review rows of an earlier submit run, so reruns are identical.
     """
+    _start(spark, root, "submit", cfg)
     chain = BillingChain(spark, tables_dir, cfg)
-    eligible = read_month(spark, root, "eligible", cfg.as_of, chain.eligible.schema)
-    exceptions = read_month(spark, root, "exceptions", cfg.as_of, chain.budget_exceptions.schema)
-    lines = read_month(spark, root, "po_lines", cfg.as_of, chain.po_lines.schema)
+    eligible = read_month(spark, root, "eligible", cfg.as_of)
+    exceptions = read_month(spark, root, "exceptions", cfg.as_of)
+    lines = read_month(spark, root, "po_lines", cfg.as_of)
     merged = write_and_read(
         submit.merged_invoices(eligible, exceptions, chain.tables.consolidated_numbers),
         root, "merged", cfg.as_of)
     review = submit.review_exceptions(merged, cfg)
-    write_exceptions_stage(submit.exceptions_report(None, review, cfg), root)
+    write_exceptions_stage(submit.exceptions_report(None, review, cfg), root, cfg.as_of, "review")
     upload = write_and_read(submit.submission(merged, review, lines, cfg), root, "submission",
                             cfg.as_of)
-    _mark_done(spark, root, "submit", cfg.as_of)
+    _mark(spark, root, "submit", cfg, complete=True)
     return upload
 
 
@@ -130,15 +144,16 @@ def monthly_reconcile(spark: SparkSession, tables_dir: str, root: str,
 
     Tracking is written before, and regardless of, the verdict.
     """
+    _start(spark, root, "reconcile", cfg)
     chain = BillingChain(spark, tables_dir, cfg)
     t = chain.tables
-    sub = read_month(spark, root, "submission", cfg.as_of, submit.SUBMISSION_SCHEMA)
-    members = read_month(spark, root, "consolidation_members", cfg.as_of, chain.members.schema)
+    sub = read_month(spark, root, "submission", cfg.as_of)
+    members = read_month(spark, root, "consolidation_members", cfg.as_of)
     pairs = write_and_read(reconciliation.tracking(sub, t.consolidated_numbers, members, cfg),
                            root, "tracking", cfg.as_of)
     verdict = reconciliation.reconcile_verdict(sub, t.portal_invoices)
     write_text_month(reconciliation.verdict_text(verdict), root, "verdict", cfg.as_of)
-    _mark_done(spark, root, "reconcile", cfg.as_of)
+    _mark(spark, root, "reconcile", cfg, complete=True)
     return pairs
 
 
@@ -150,7 +165,7 @@ def run_through(spark: SparkSession, tables_dir: str, root: str, last: str,
     rewrites its tables with the same content for the same inputs.
     """
     steps = _steps()
-    done = completed_runs(spark, root, cfg.as_of)
+    done = completed_runs(spark, root, cfg)
     for run in RUNS[:RUNS.index(last)]:
         if run not in done:
             steps[run](spark, tables_dir, root, cfg)
@@ -169,12 +184,12 @@ def monthly_billing_run(spark: SparkSession, tables_dir: str, root: str,
     With ``resume``, runs already recorded as complete for ``as_of`` are
     skipped; without it every run is redone, which writes the same tables.
     """
-    done = completed_runs(spark, root, cfg.as_of) if resume else set()
+    done = completed_runs(spark, root, cfg) if resume else set()
     steps = _steps()
     for run in RUNS:
         if run not in done:
             steps[run](spark, tables_dir, root, cfg)
-    return read_month(spark, root, "submission", cfg.as_of, submit.SUBMISSION_SCHEMA)
+    return read_month(spark, root, "submission", cfg.as_of)
 
 
 def monthly_backfill(spark: SparkSession, tables_dir: str, root: str, months: Sequence[dt.date],
@@ -198,6 +213,6 @@ def monthly_backfill(spark: SparkSession, tables_dir: str, root: str, months: Se
                               "site_balances", months=months)
     gate = write_and_read(budget.budget_gate(eligible, balances, cfg, by), root, "budget_gate",
                           months=months)
-    write_month(budget.approved_invoices(gate), root, "approved")
-    write_month(budget.budget_exceptions(gate), root, "exceptions")
+    write_month(budget.approved_invoices(gate), root, "approved", months=months)
+    write_month(budget.budget_exceptions(gate), root, "exceptions", months=months)
     return gate

@@ -1,10 +1,8 @@
 """Tables the monthly runs write, stored by run date.
 
 Every output table lives at ``<root>/<name>`` as Parquet partitioned by
-``as_of`` (and ``stage`` for the exceptions report). Writes use dynamic
-partition overwrite, so a run replaces only the partitions it writes: other
-months, and the other stage of the exceptions report, are left as they are,
-and rerunning a month rewrites its partitions instead of adding rows. Spark's
+``as_of`` (and ``stage`` for the exceptions report). A run replaces the folder
+of its own month, or stage of it, and no other, also when its result is empty. Spark's
 file commit protocol publishes a partition only when its job succeeds, so a
 failed write leaves the earlier output in place.
 """
@@ -14,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -23,19 +21,30 @@ def table_dir(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def _month_dir(root: str, name: str, as_of: dt.date) -> str:
+    return f"{table_dir(root, name)}/as_of={as_of.isoformat()}"
+
+
 def write_month(df: DataFrame, root: str, name: str, as_of: dt.date | None = None,
-                extra_partitions: Sequence[str] = ()) -> None:
-    """Write ``df`` as table ``name``, replacing only the partitions it holds.
+                stage: str | None = None, months: Sequence[dt.date] = ()) -> None:
+    """Write ``df`` as table ``name``, replacing what the month held even when ``df`` is empty.
 
-    With ``as_of`` the column is added as a literal; otherwise ``df`` must
-    already carry ``as_of`` (a backfill writing several months in one job).
+    With ``as_of`` that month's folder is replaced, or with ``stage`` as well
+    only that stage of it. Otherwise ``df`` carries ``as_of`` for the run dates
+    ``months`` (a backfill writing several months in one job).
     """
     if as_of is not None:
-        df = df.withColumn("as_of", F.lit(as_of))
-    (df.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("as_of", *extra_partitions)
-     .parquet(table_dir(root, name)))
+        folder = _month_dir(root, name, as_of) + (f"/stage={stage}" if stage else "")
+        df.drop("as_of", *(["stage"] if stage else [])).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static").parquet(folder)
+        return
+    seen = Observation()
+    counts = [F.count_if(F.col("as_of") == F.lit(month)).alias(month.isoformat()) for month in months]
+    (df.observe(seen, *counts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("as_of").parquet(table_dir(root, name)))
+    for month in months:
+        if not seen.get[month.isoformat()]:  # no row of a month leaves its old folder in place
+            write_month(df.sparkSession.createDataFrame([], df.schema), root, name, month)
 
 
 def stored_schema(schema: StructType, extra_partitions: Sequence[str] = ()) -> StructType:
@@ -59,10 +68,12 @@ def read_months(spark: SparkSession, root: str, name: str, like: StructType,
     return df.where(F.col("as_of").isin(*[F.lit(m) for m in months])).select(*cols)
 
 
-def read_month(spark: SparkSession, root: str, name: str, as_of: dt.date,
-               like: StructType) -> DataFrame:
-    """Rows of table ``name`` for one run date, without the ``as_of`` column."""
-    return read_months(spark, root, name, like, [as_of]).drop("as_of")
+def read_month(spark: SparkSession, root: str, name: str, as_of: dt.date) -> DataFrame:
+    """Rows of table ``name`` for one run date, without the ``as_of`` column.
+
+    Every written month has a file, so its columns and types come from there.
+    """
+    return spark.read.parquet(_month_dir(root, name, as_of))
 
 
 def write_and_read(df: DataFrame, root: str, name: str, as_of: dt.date | None = None,
@@ -71,15 +82,12 @@ def write_and_read(df: DataFrame, root: str, name: str, as_of: dt.date | None =
 
     Later steps then read the stored rows instead of recomputing ``df``.
     """
-    write_month(df, root, name, as_of)
+    write_month(df, root, name, as_of, months=months or ())
     if as_of is not None:
-        return read_month(df.sparkSession, root, name, as_of, df.schema)
+        return read_month(df.sparkSession, root, name, as_of)
     return read_months(df.sparkSession, root, name, df.schema, months or [])
 
 
 def write_text_month(df: DataFrame, root: str, name: str, as_of: dt.date) -> None:
     """Write a one-column text table (such as a verdict) for one run date."""
-    (df.withColumn("as_of", F.lit(as_of)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("as_of")
-     .text(table_dir(root, name)))
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").text(_month_dir(root, name, as_of))

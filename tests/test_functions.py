@@ -51,15 +51,18 @@ def test_parse_money_fails_on_bad_text(spark):
 
 
 def test_parse_timestamp_formats(spark):
-    values = ["7/1/2026", "07/31/2026 23:59", "2026-07-15", " 8/9/2026 ", None]
+    values = ["7/1/2026", "07/31/2026 23:59", "2026-07-15", None]
     assert one_col(spark, values, parse_timestamp("v")) == [
         dt.datetime(2026, 7, 1), dt.datetime(2026, 7, 31, 23, 59), dt.datetime(2026, 7, 15),
-        dt.datetime(2026, 8, 9), None]
+        None]
 
 
 def test_parse_timestamp_fails_and_try_parse_gives_null(spark):
     with pytest.raises(PySparkException):
         one_col(spark, ["2026/07/01"], parse_timestamp("v"))
+    with pytest.raises(PySparkException):
+        one_col(spark, [" 8/9/2026 "], parse_timestamp("v"))
+    assert one_col(spark, ["2/30/2026"], try_parse_timestamp("v")) == [None]
     assert one_col(spark, ["2026/07/01", "7/2/2026"], try_parse_timestamp("v")) == [
         None, dt.datetime(2026, 7, 2)]
 

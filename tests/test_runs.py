@@ -1,5 +1,6 @@
 """The monthly runs: written tables equal the queries, reruns and other months are safe."""
 
+import dataclasses
 import datetime as dt
 import os
 import tempfile
@@ -12,8 +13,8 @@ from billrun import queries as q
 from billrun.config import DEFAULT_CONFIG
 from billrun.plans import runs
 from billrun.plans.chain import BillingChain
-from billrun.plans.submission import SUBMISSION_SCHEMA, exceptions_report
-from billrun.sources.outputs import read_month, table_dir
+from billrun.plans.submission import exceptions_report
+from billrun.sources.outputs import read_month, table_dir, write_month
 from helpers import INPUT_TABLES, rows_of
 
 AS_OF = DEFAULT_CONFIG.as_of
@@ -31,8 +32,8 @@ def root(spark, tables, scratch):
     return out
 
 
-def stored(spark, root, name, like):
-    return read_month(spark, root, name, AS_OF, like)
+def stored(spark, root, name):
+    return read_month(spark, root, name, AS_OF)
 
 
 def test_written_tables_equal_queries(spark, tables, root):
@@ -48,8 +49,8 @@ def test_written_tables_equal_queries(spark, tables, root):
         "row_audit": q.row_audit(spark, tables),
     }
     for name, df in expected.items():
-        assert rows_of(stored(spark, root, name, df.schema)) == rows_of(df), name
-    assert rows_of(stored(spark, root, "submission", SUBMISSION_SCHEMA)) == rows_of(chain.submission)
+        assert rows_of(stored(spark, root, name)) == rows_of(df), name
+    assert rows_of(stored(spark, root, "submission")) == rows_of(chain.submission)
     report = spark.read.parquet(table_dir(root, "exceptions_report")).where(
         F.col("as_of") == F.lit(AS_OF))
     want = exceptions_report(chain.budget_exceptions, chain.review)
@@ -72,9 +73,11 @@ def test_rerun_replaces_only_its_stage(spark, tables, root):
 
 
 def test_resume_skips_completed_runs(spark, tables, root):
-    assert runs.completed_runs(spark, root, AS_OF) == set(runs.RUNS)
+    runs.monthly_submit(spark, tables, root)  # what was reconciled before is out of date
+    assert runs.completed_runs(spark, root, DEFAULT_CONFIG) == set(runs.RUNS) - {"reconcile"}
     sub = runs.monthly_billing_run(spark, tables, root, resume=True)
-    assert rows_of(sub) == rows_of(stored(spark, root, "submission", SUBMISSION_SCHEMA))
+    assert runs.completed_runs(spark, root, DEFAULT_CONFIG) == set(runs.RUNS)
+    assert rows_of(sub) == rows_of(stored(spark, root, "submission"))
 
 
 def test_other_month_left_untouched(spark, tables, root):
@@ -100,3 +103,27 @@ def test_bad_text_fails_prepare_and_writes_nothing(spark, tables, scratch):
     written = [d for d in os.listdir(out) if not d.startswith(".")]
     for name in written:
         assert not any(p.startswith("as_of=") for p in os.listdir(f"{out}/{name}")), name
+
+
+def test_an_empty_result_replaces_the_month_and_no_other(spark, scratch):
+    out = tempfile.mkdtemp(prefix="months-", dir=scratch)
+    other = dt.date(2026, 7, 10)
+    rows = spark.createDataFrame([(1, "a")], "id int, name string")
+    for month in (AS_OF, other):
+        write_month(rows, out, "kept", month)
+    write_month(rows.limit(0), out, "kept", AS_OF)
+    assert read_month(spark, out, "kept", AS_OF).count() == 0
+    assert read_month(spark, out, "kept", other).count() == 1
+    both = rows.withColumn("as_of", F.lit(AS_OF))
+    write_month(both, out, "kept", months=[AS_OF, other])
+    assert read_month(spark, out, "kept", AS_OF).count() == 1
+    assert read_month(spark, out, "kept", other).count() == 0
+
+
+def test_marks_hold_for_their_parameters_only(spark, scratch):
+    out = tempfile.mkdtemp(prefix="marks-", dir=scratch)
+    for run in runs.RUNS:
+        runs._mark(spark, out, run, DEFAULT_CONFIG, complete=True)
+    assert runs.completed_runs(spark, out, dataclasses.replace(DEFAULT_CONFIG, parents=("P1",))) == set()
+    runs._start(spark, out, "submit", DEFAULT_CONFIG)
+    assert runs.completed_runs(spark, out, DEFAULT_CONFIG) == {"prepare", "validate"}
