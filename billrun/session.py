@@ -7,6 +7,7 @@ shared location once; nothing here falls back to a machine-local folder.
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def posix_path(path: str) -> str:
+    """Path for plain file access to a mounted folder that Spark may name as a ``file:`` URI."""
+    return re.sub(r"^file:/+", "/", path)
+
+
 RECOMMENDED_CONF = {
     # Runtime re-planning: coalesce small shuffle partitions, split skewed
     # join partitions (one site can hold a large share of all invoices) and
