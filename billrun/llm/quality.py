@@ -29,6 +29,8 @@ TRAINING_TEXTS = 600
 BITS = 13
 _SIZES = (3, 4)
 _RIDGE = 0.02
+#: Bytes of packed presence bits that training expands at once.
+_BLOCK = 256
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -94,6 +96,15 @@ def _scaled(present: np.ndarray) -> np.ndarray:
     return out
 
 
+def _scaled_blocks(packed: np.ndarray) -> Iterator[np.ndarray]:
+    """The columns of ``_scaled`` rows given as packed bits, some at a time, so that never all are in memory."""
+    half = packed.shape[1] // 2
+    for part in (packed[:, :half], packed[:, half:]):
+        length = np.sqrt(np.maximum(np.bitwise_count(part).sum(axis=1, keepdims=True), 1)).astype(np.float32)
+        for at in range(0, half, _BLOCK):
+            yield np.unpackbits(part[:, at:at + _BLOCK], axis=1) / length
+
+
 @dataclass
 class Regression:
     """Weights per feature and the sigmoid that calibrates their sum."""
@@ -120,24 +131,26 @@ def _newton(rows: np.ndarray, wanted: np.ndarray, weight: np.ndarray, ridge: flo
     return found
 
 
-def _fit(rows: np.ndarray, alike: np.ndarray, wanted: np.ndarray, share: np.ndarray) -> Regression:
+def _fit(packed: np.ndarray, alike: np.ndarray, wanted: np.ndarray, share: np.ndarray) -> Regression:
     """Fit on three quarters of the rows, calibrate on the rest.
 
-    ``alike`` holds the products of all pairs of rows, ``share`` how many documents a row stands for.
+    ``packed`` holds the presence bits of each row, ``alike`` the products of all pairs of rows,
+    ``share`` how many documents a row stands for.
     """
     if len(set(wanted)) < 2:
         # One class teaches no difference: everything is what all rows are.
-        return Regression(np.zeros(rows.shape[1], np.float32), 1.0, 50.0 if len(wanted) and wanted[0] else -50.0)
-    test = np.arange(len(rows)) % 4 == 3
+        return Regression(np.zeros(8 * packed.shape[1], np.float32), 1.0, 50.0 if len(wanted) and wanted[0] else -50.0)
+    test = np.arange(len(packed)) % 4 == 3
     weight = np.where(wanted, 0.5 / max(wanted[~test].sum(), 1), 0.5 / max((~wanted[~test]).sum(), 1))
     # The solution is a sum of rows, so their products are all that the fit needs.
     values, vectors = np.linalg.eigh(alike[np.ix_(~test, ~test)])
     keep = values > 1e-6 * values.max()
     basis = vectors[:, keep] / np.sqrt(values[keep])
     inner = np.column_stack((alike[np.ix_(~test, ~test)] @ basis, np.ones((~test).sum())))
-    by_row = np.zeros(len(rows))
-    by_row[~test] = basis @ _newton(inner, wanted[~test], weight[~test], _RIDGE / len(rows))[:-1]
-    weights, sums = by_row.astype(np.float32) @ rows, alike @ by_row
+    by_row = np.zeros(len(packed))
+    by_row[~test] = basis @ _newton(inner, wanted[~test], weight[~test], _RIDGE / len(packed))[:-1]
+    weights = np.concatenate([by_row.astype(np.float32) @ block for block in _scaled_blocks(packed)])
+    sums = alike @ by_row
     if len(set(wanted[test])) == 2:
         sums, labels, shares = sums[test], wanted[test], share[test]
     else:
@@ -146,6 +159,25 @@ def _fit(rows: np.ndarray, alike: np.ndarray, wanted: np.ndarray, share: np.ndar
     return Regression(weights, float(slope), float(shift))
 
 
+def _fit_both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The regressions for poor and for toxic texts, in this order, from all encoded rows; none without rows."""
+    batches = list(batches)
+    rows = pa.Table.from_batches(batches).to_pandas() if batches else None
+    if rows is None or rows.empty:
+        return
+    rows = rows.sort_values("doc_id", ignore_index=True)
+    rows = rows.iloc[np.argsort(rows.doc_id.to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))]
+    packed = np.frombuffer(b"".join(rows.bits), dtype=np.uint8).reshape(len(rows), -1)
+    share = (rows.class_rows / rows.groupby(["quality", "toxic"]).bits.transform("size")).to_numpy()
+    alike = np.zeros((len(rows), len(rows)))
+    for block in _scaled_blocks(packed):
+        alike += block @ block.T
+    models = [_fit(packed, alike, wanted.to_numpy(), share) for wanted in (rows.quality == 0, rows.toxic == 1)]
+    yield pa.RecordBatch.from_arrays(
+        [pa.array([m.weights.astype(np.float32).tobytes() for m in models], pa.binary()),
+         pa.array([m.slope for m in models]), pa.array([m.shift for m in models])], names=["weights", "slope", "shift"])
+
+
 def train(documents: DataFrame, labels: DataFrame) -> tuple[Regression, Regression]:
     """Regressions for poor and for toxic texts, from ``labels`` (``doc_id, quality, toxic``).
 
@@ -160,20 +192,16 @@ def train(documents: DataFrame, labels: DataFrame) -> tuple[Regression, Regressi
     combined = F.when(F.col("quality").isNotNull(), F.concat_ws("/", F.col("quality"), F.coalesce("toxic", F.lit(0))))
     sample = sample_by_class(labels.select("doc_id", "quality", "toxic"), combined, TRAINING_TEXTS)
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    rows = (texts.select("doc_id", F.col("quality").cast("long"), F.coalesce("toxic", F.lit(0)).cast("long").alias("toxic"),
-                         "class_rows", "text")
-            .mapInArrow(encode, "doc_id long, quality long, toxic long, class_rows long, bits binary")
-            .toPandas().sort_values("doc_id", ignore_index=True))
-    if rows.empty:
+    encoded = (texts.select("doc_id", F.col("quality").cast("long"),
+                            F.coalesce("toxic", F.lit(0)).cast("long").alias("toxic"), "class_rows", "text")
+               .mapInArrow(encode, "doc_id long, quality long, toxic long, class_rows long, bits binary"))
+    # One task fits both on the bounded sample, which takes more memory than the driver should need.
+    found = encoded.repartition(1).mapInArrow(_fit_both, "weights binary, slope double, shift double").collect()
+    if not found:
         blank = Regression(np.zeros(2 << BITS, np.float32), 1.0, -50.0)
         return blank, blank
-    rows = rows.iloc[np.argsort(rows.doc_id.to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))]
-    packed = np.frombuffer(b"".join(rows.bits), dtype=np.uint8).reshape(len(rows), -1)
-    scaled = _scaled(np.unpackbits(packed, axis=1))
-    share = (rows.class_rows / rows.groupby(["quality", "toxic"]).bits.transform("size")).to_numpy()
-    alike = (scaled @ scaled.T).astype(np.float64)
-    return (_fit(scaled, alike, (rows.quality == 0).to_numpy(), share),
-            _fit(scaled, alike, (rows.toxic == 1).to_numpy(), share))
+    poor, toxic = (Regression(np.frombuffer(row.weights, np.float32), row.slope, row.shift) for row in found)
+    return poor, toxic
 
 
 def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
