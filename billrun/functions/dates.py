@@ -34,7 +34,8 @@ def parse_timestamp(c: Column | str, name: str = "date") -> Column:
         expr = (F.when(text.rlike(shape), branch) if expr is None
                 else expr.when(text.rlike(shape), branch))
     failure = F.raise_error(F.concat(F.lit(f"unparseable {name} text: "), text))
-    return expr.when(text.isNull(), F.lit(None)).otherwise(failure.cast("timestamp_ntz"))
+    # Without ANSI mode an impossible date is null at first.
+    return F.coalesce(expr, F.when(text.isNotNull(), failure.cast("timestamp_ntz")))
 
 
 def try_parse_timestamp(c: Column | str) -> Column:

@@ -36,14 +36,15 @@ def parse_money(c: Column | str) -> Column:
 
     ``$`` and ``,`` are removed; text containing ``(`` loses its parentheses and
     is negated, so ``($1,234.50)`` is -1234.50 and ``-$5`` is -5.00. Null stays
-    null. Any other text fails the job through the ANSI cast, as a bad amount
+    null. Any other text fails the job, whether ANSI mode is on or off, as a bad amount
     must never be billed silently.
     """
     bare = F.translate(strip_edges(c), "$,", "")
     signed = F.when(
         bare.contains("("), F.concat(F.lit("-"), F.translate(bare, "()", ""))
     ).otherwise(bare)
-    return signed.cast(MONEY)
+    failure = F.raise_error(F.concat(F.lit("unparseable amount text: "), _col(c)))
+    return F.coalesce(signed.try_cast(MONEY), F.when(signed.isNotNull(), failure.cast(MONEY)))
 
 
 def extract_available(c: Column | str) -> Column:

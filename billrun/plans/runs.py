@@ -27,6 +27,7 @@ from billrun.config import DEFAULT_CONFIG, BillingConfig
 from billrun.plans import budget, eligibility, reconciliation
 from billrun.plans import submission as submit
 from billrun.plans.chain import BillingChain
+from billrun.session import stash
 from billrun.sources.outputs import (
     read_month,
     write_and_read,
@@ -50,6 +51,20 @@ def _start(spark: SparkSession, root: str, run: str, cfg: BillingConfig) -> None
         _mark(spark, root, name, cfg, complete=False)
 
 
+def store_result(df: DataFrame, root: str, run: str, name: str,
+                 cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Write table ``name``, which belongs to ``run``, for ``as_of`` and return its rows.
+
+    For a table computed on its own, outside of its run. The rows returned
+    are a copy, so they stay readable when the table is written again. The run and those
+    that build on it no longer count as complete, since their tables may not fit this one.
+    """
+    rows = stash(df, name)
+    _start(df.sparkSession, root, run, cfg)
+    write_month(rows, root, name, cfg.as_of)
+    return rows
+
+
 def completed_runs(spark: SparkSession, root: str, cfg: BillingConfig) -> set[str]:
     """Names of the runs recorded as complete for ``cfg``, its run date and all other parameters."""
     done = set()

@@ -2,8 +2,9 @@
 
 ``tables_dir`` holds the six inputs as ``<name>.parquet``. The functions use
 the default :class:`~billrun.config.BillingConfig`; pass ``cfg`` to run
-another month or other parents. Runs that write tables take their output
-root from the session (see :func:`billrun.session.output_root`).
+another month or other parents. Queries and runs that write tables take their output
+root from the session (see :func:`billrun.session.output_root`). A query whose
+result is one of the month's tables writes it for ``as_of`` as well as returning it.
 """
 
 from __future__ import annotations
@@ -11,14 +12,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from billrun.config import BACKFILL_MONTHS, DEFAULT_CONFIG, BillingConfig
 from billrun.plans import budget, eligibility, reconciliation, runs, strict, workbooks
 from billrun.plans import submission as submission_plan
 from billrun.plans.chain import BillingChain
-from billrun.session import runs_root
+from billrun.session import runs_root, stash
 from billrun.sources import Tables
-from billrun.sources.outputs import write_and_read, write_month
+from billrun.sources.outputs import write_month, write_text_month
 
 
 # Stage 1: eligibility ---------------------------------------------------------
@@ -50,7 +52,8 @@ def row_audit(spark: SparkSession, tables_dir: str,
               cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rows entering and leaving each eligibility step."""
     t = Tables(spark, tables_dir)
-    return eligibility.row_audit(t.invoice_export, t.site_master, t.colocation, cfg)
+    rows = eligibility.row_audit(t.invoice_export, t.site_master, t.colocation, cfg)
+    return runs.store_result(rows, runs_root(spark, tables_dir), "prepare", "row_audit", cfg)
 
 
 def unmatched_site_invoices(spark: SparkSession, tables_dir: str,
@@ -93,13 +96,15 @@ def budget_gate(spark: SparkSession, tables_dir: str,
 def approved_invoices(spark: SparkSession, tables_dir: str,
                       cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Gate rows within budget."""
-    return BillingChain(spark, tables_dir, cfg).approved
+    rows = BillingChain(spark, tables_dir, cfg).approved
+    return runs.store_result(rows, runs_root(spark, tables_dir), "validate", "approved", cfg)
 
 
 def budget_exceptions(spark: SparkSession, tables_dir: str,
                       cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Gate rows over budget or without balance, with the reason."""
-    return BillingChain(spark, tables_dir, cfg).budget_exceptions
+    rows = BillingChain(spark, tables_dir, cfg).budget_exceptions
+    return runs.store_result(rows, runs_root(spark, tables_dir), "validate", "exceptions", cfg)
 
 
 def consolidation_group_sizes(spark: SparkSession, tables_dir: str,
@@ -111,13 +116,16 @@ def consolidation_group_sizes(spark: SparkSession, tables_dir: str,
 def consolidation_members(spark: SparkSession, tables_dir: str,
                           cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Approved invoices of groups that get one consolidated invoice."""
-    return BillingChain(spark, tables_dir, cfg).members
+    rows = BillingChain(spark, tables_dir, cfg).members
+    return runs.store_result(rows, runs_root(spark, tables_dir), "validate", "consolidation_members", cfg).orderBy(
+        F.asc_nulls_last("po"))
 
 
 def consolidation_totals(spark: SparkSession, tables_dir: str,
                          cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Total and subtotal to bill per consolidated group."""
-    return budget.consolidation_totals(BillingChain(spark, tables_dir, cfg).members)
+    rows = budget.consolidation_totals(BillingChain(spark, tables_dir, cfg).members)
+    return runs.store_result(rows, runs_root(spark, tables_dir), "validate", "consolidation_totals", cfg)
 
 
 # Stage 5: merge and upload table ----------------------------------------------
@@ -125,7 +133,8 @@ def consolidation_totals(spark: SparkSession, tables_dir: str,
 def merged_invoices(spark: SparkSession, tables_dir: str,
                     cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """One merged row per site and PO, with the consolidated number."""
-    return BillingChain(spark, tables_dir, cfg).merged
+    rows = BillingChain(spark, tables_dir, cfg).merged
+    return runs.store_result(rows, runs_root(spark, tables_dir), "submit", "merged", cfg)
 
 
 def review_exceptions(spark: SparkSession, tables_dir: str,
@@ -137,14 +146,21 @@ def review_exceptions(spark: SparkSession, tables_dir: str,
 def submission(spark: SparkSession, tables_dir: str,
                      cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """The 35-column portal upload table."""
-    return BillingChain(spark, tables_dir, cfg).submission
+    rows = BillingChain(spark, tables_dir, cfg).submission
+    return runs.store_result(rows, runs_root(spark, tables_dir), "submit", "submission", cfg).orderBy(
+        F.asc_nulls_last("invoice_number"), F.desc_nulls_last("po_number"))
 
 
 def exceptions_report(spark: SparkSession, tables_dir: str,
                       cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Budget and review exceptions of the month with stage and reason."""
     chain = BillingChain(spark, tables_dir, cfg)
-    return submission_plan.exceptions_report(chain.budget_exceptions, chain.review, cfg)
+    report = stash(submission_plan.exceptions_report(chain.budget_exceptions, chain.review, cfg),
+                   "exceptions-report")
+    for stage in ("budget", "review"):
+        runs.write_exceptions_stage(report.where(F.col("stage") == stage), runs_root(spark, tables_dir),
+                                    cfg.as_of, stage)
+    return report
 
 
 # Stage 6: tracking and reconciliation ----------------------------------------
@@ -152,14 +168,19 @@ def exceptions_report(spark: SparkSession, tables_dir: str,
 def tracking(spark: SparkSession, tables_dir: str,
              cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Source invoice to portal number pairs, with send method and date."""
-    return BillingChain(spark, tables_dir, cfg).tracking
+    rows = BillingChain(spark, tables_dir, cfg).tracking
+    return runs.store_result(rows, runs_root(spark, tables_dir), "reconcile", "tracking", cfg)
 
 
 def reconcile_verdict(spark: SparkSession, tables_dir: str,
                       cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Whether the portal holds exactly the submitted invoice numbers."""
     chain = BillingChain(spark, tables_dir, cfg)
-    return reconciliation.reconcile_verdict(chain.submission, chain.tables.portal_invoices)
+    verdict = stash(reconciliation.reconcile_verdict(chain.submission, chain.tables.portal_invoices),
+                    "verdict")
+    write_text_month(reconciliation.verdict_text(verdict), runs_root(spark, tables_dir), "verdict",
+                     cfg.as_of)
+    return verdict
 
 
 def portal_discrepancies(spark: SparkSession, tables_dir: str,
@@ -216,8 +237,8 @@ def consolidation_members_strict(spark: SparkSession, tables_dir: str,
     as ``consolidation_totals_strict`` for this ``as_of``.
     """
     chain = BillingChain(spark, tables_dir, cfg)
-    members = write_and_read(chain.members_strict, runs_root(spark, tables_dir),
-                             "consolidation_members_strict", cfg.as_of)
+    members = stash(chain.members_strict, "members-strict")
+    write_month(members, runs_root(spark, tables_dir), "consolidation_members_strict", cfg.as_of)
     write_month(strict.consolidation_totals_strict(members), runs_root(spark, tables_dir),
                 "consolidation_totals_strict", cfg.as_of)
     return members

@@ -119,11 +119,13 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType,
     Every column is read as text, renamed through ``header_map`` (header text
     to column name) and cast by name, so a reordered or widened file still
     loads and codes keep their leading zeros. Cells equal to one of
-    ``null_tokens`` become null. ``multi_line`` allows quoted line breaks but
+    ``null_tokens`` become null. The files of one folder must share one header:
+    a file whose columns stand in another order fails the job. ``multi_line`` allows quoted line breaks but
     stops Spark from splitting a file, so it is off by default.
     """
     raw = (spark.read.option("header", True).option("escape", '"')
            .option("multiLine", multi_line).option("inferSchema", False)
+           .option("enforceSchema", False)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("timestampFormat", TIMESTAMP_TEXT).csv(path))
     renamed = raw.withColumnsRenamed(header_map or {})

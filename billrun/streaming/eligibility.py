@@ -13,6 +13,7 @@ de-duplicated, so repeated export rows stay repeated, as in the batch job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from billrun.config import DEFAULT_CONFIG, BillingConfig
@@ -23,11 +24,18 @@ from billrun.sources.tables import INVOICE_EXPORT
 def eligible_stream(spark: SparkSession, source_dir: str, site_master: DataFrame,
                     colocation: DataFrame, cfg: BillingConfig = DEFAULT_CONFIG,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame of eligible rows from Parquet export files in ``source_dir``."""
+    """Streaming DataFrame of eligible rows from Parquet export files in ``source_dir``.
+
+    Money and dates of every arriving row are parsed, also of rows outside the
+    billed month, so bad text fails the job wherever it stands.
+    """
     reader = spark.readStream.schema(INVOICE_EXPORT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return eligibility.eligible_invoices(reader.parquet(source_dir), site_master, colocation, cfg)
+    typed = eligibility.typed_export(reader.parquet(source_dir))
+    # Filters are not moved below an observed metric, which reads the parsed values of all rows.
+    parsed = typed.observe("parsed_rows", F.count(F.struct(*eligibility.MONEY_COLUMNS, *eligibility.DATE_COLUMNS)))
+    return eligibility.attach_sites(eligibility.scoped_invoices(parsed, cfg), site_master, colocation)
 
 
 def start_eligible_stream(spark: SparkSession, source_dir: str, site_master: DataFrame,

@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -50,6 +51,17 @@ def test_parse_money_fails_on_bad_text(spark):
         one_col(spark, ["$12.00", "twelve"], parse_money("v"))
 
 
+def test_bad_text_fails_without_ansi_mode(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert one_col(spark, ["($1.50)", None], parse_money("v")) == [Decimal("-1.50"), None]
+        for text, expr in (("twelve", parse_money("v")), ("2/30/2026", parse_timestamp("v"))):
+            with pytest.raises(PySparkException):
+                one_col(spark, [text], expr)
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+
+
 def test_parse_timestamp_formats(spark):
     values = ["7/1/2026", "07/31/2026 23:59", "2026-07-15", None]
     assert one_col(spark, values, parse_timestamp("v")) == [
@@ -144,3 +156,16 @@ def test_csv_round_trip_by_name(spark, data_dir, scratch):
     back = read_csv_table(spark, f"{folder}/export", INVOICE_EXPORT, multi_line=True)
     assert back.columns == export.columns
     assert back.exceptAll(export).count() == 0 and export.exceptAll(back).count() == 0
+
+
+def test_csv_files_with_columns_in_another_order_fail(spark, scratch):
+    import tempfile
+
+    from billrun.sources import read_csv_table, write_csv_table
+
+    folder = tempfile.mkdtemp(prefix="csv-", dir=scratch)
+    sites = spark.createDataFrame([("AAA1", "BBB1")], "site string, colocated string").coalesce(1)
+    write_csv_table(sites, f"{folder}/in/a")
+    write_csv_table(sites.select("colocated", "site"), f"{folder}/in/b")
+    with pytest.raises((PySparkException, Py4JJavaError), match="header does not conform"):
+        read_csv_table(spark, f"{folder}/in/*", sites.schema).collect()

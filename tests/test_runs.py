@@ -14,6 +14,7 @@ from billrun.config import DEFAULT_CONFIG
 from billrun.plans import runs
 from billrun.plans.chain import BillingChain
 from billrun.plans.submission import exceptions_report
+from billrun.session import runs_root
 from billrun.sources.outputs import read_month, table_dir, write_month
 from helpers import INPUT_TABLES, rows_of
 
@@ -127,3 +128,35 @@ def test_marks_hold_for_their_parameters_only(spark, scratch):
     assert runs.completed_runs(spark, out, dataclasses.replace(DEFAULT_CONFIG, parents=("P1",))) == set()
     runs._start(spark, out, "submit", DEFAULT_CONFIG)
     assert runs.completed_runs(spark, out, DEFAULT_CONFIG) == {"prepare", "validate"}
+
+
+WRITTEN_BY_QUERIES = {
+    "row_audit": q.row_audit, "approved": q.approved_invoices, "exceptions": q.budget_exceptions,
+    "consolidation_members": q.consolidation_members, "consolidation_totals": q.consolidation_totals,
+    "merged": q.merged_invoices, "submission": q.submission, "tracking": q.tracking,
+}
+
+
+def test_queries_write_their_tables(spark, tables):
+    out = runs_root(spark, tables)
+    for name, query in WRITTEN_BY_QUERIES.items():
+        rows = query(spark, tables)
+        kept = rows_of(rows)
+        assert kept and rows_of(stored(spark, out, name)) == kept, name
+    report = q.exceptions_report(spark, tables)
+    written = spark.read.parquet(table_dir(out, "exceptions_report")).where(F.col("as_of") == F.lit(AS_OF))
+    assert rows_of(written.select(*report.columns)) == rows_of(report)
+    verdict = q.reconcile_verdict(spark, tables).first()["invoices_match"]
+    text = spark.read.text(f"{table_dir(out, 'verdict')}/as_of={AS_OF.isoformat()}")
+    assert [r["value"] for r in text.collect()] == [str(verdict)]
+
+
+def test_rows_of_a_query_outlive_a_new_write_and_undo_completion(spark, tables):
+    out = runs_root(spark, tables)
+    first = q.approved_invoices(spark, tables)
+    runs.monthly_prepare(spark, tables, out)
+    runs.monthly_validate(spark, tables, out)
+    assert runs.completed_runs(spark, out, DEFAULT_CONFIG) == {"prepare", "validate"}
+    again = q.approved_invoices(spark, tables)
+    assert rows_of(first) == rows_of(again)
+    assert runs.completed_runs(spark, out, DEFAULT_CONFIG) == {"prepare"}

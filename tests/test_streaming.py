@@ -2,6 +2,8 @@
 
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from billrun.plans.chain import BillingChain
@@ -33,3 +35,17 @@ def test_stream_resumes_without_loss_or_repeats(spark, data_dir, scratch):
     result = spark.read.parquet(f"{work}/sink")
     assert first > 0
     assert rows_of(result) == rows_of(BillingChain(spark, tables).eligible)
+
+
+@pytest.mark.parametrize("column", ["location_number", "top_level_parent"])
+def test_bad_text_outside_the_month_fails_the_stream(spark, data_dir, scratch, column):
+    t = Tables(spark, f"{data_dir}/odd")
+    work = tempfile.mkdtemp(prefix="stream-", dir=scratch)
+    # Made up for the test: an old invoice, without a site or parent, whose total is no amount.
+    bad = (t.invoice_export.limit(1).withColumn("invoice_date", F.lit("1/1/2020"))
+           .withColumn(column, F.lit(None).cast("string")).withColumn("total", F.lit("twelve dollars")))
+    bad.write.parquet(f"{work}/in")
+    query = start_eligible_stream(spark, f"{work}/in", t.site_master, t.colocation,
+                                  sink_dir=f"{work}/sink", checkpoint_dir=f"{work}/ckpt")
+    with pytest.raises(StreamingQueryException):
+        query.awaitTermination()
