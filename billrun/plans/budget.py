@@ -39,6 +39,27 @@ def po_lines(workbook_rows: DataFrame) -> DataFrame:
             }))
 
 
+def po_workbook_arrivals(eligible: DataFrame, workbook_rows: DataFrame) -> DataFrame:
+    """Every PO that is to be billed or has a workbook, with what was loaded for it and what is missing.
+
+    ``missing`` is ``workbook`` where no file came, ``balance`` where no line of
+    its files has a readable balance, else null.
+    """
+    billed = (eligible.where(F.col("po").isNotNull()).select("po", "internal_id").distinct()
+              .groupBy("po").agg(F.count(F.lit(1)).alias("invoices")))
+    is_line = F.col("source_row") >= 1
+    per_file = workbook_rows.groupBy("source_file").agg(
+        F.count_if(is_line).alias("lines"),
+        F.count_if(is_line & extract_available("item_amount").isNotNull()).alias("lines_with_balance"))
+    loaded = (per_file.withColumn("po", po_from_file_name("source_file")).where(F.col("po").isNotNull())
+              .groupBy("po").agg(F.count(F.lit(1)).alias("files"), F.sum("lines").alias("lines"),
+                                 F.sum("lines_with_balance").alias("lines_with_balance")))
+    counts = ("invoices", "files", "lines", "lines_with_balance")
+    return (billed.join(loaded, "po", "full").fillna(0, list(counts))
+            .select("po", *counts, F.when(F.col("files") == 0, "workbook")
+                    .when(F.col("lines_with_balance") == 0, "balance").alias("missing")))
+
+
 def _line_lookup(lines: DataFrame, width: int, prefix: str, *cols: str) -> DataFrame:
     return lines.select(
         F.col("po").alias(f"{prefix}_po"),

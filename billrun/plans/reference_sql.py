@@ -436,6 +436,22 @@ SELECT p.site, p.colocated,
   (SELECT count(*) FROM pairs x WHERE x.site = p.site) AS partners
 FROM pairs p""",
         "po_lines": "WITH " + _PO_LINES_CTE + "\nSELECT * FROM lines",
+        "po_workbook_arrivals": _with(cfg, """,
+pos AS (
+  SELECT po FROM eligible UNION
+  SELECT regexp_replace(source_file, '\\.xlsx$', '') FROM po_workbook_rows
+),
+counted AS (
+  SELECT po,
+    (SELECT count(DISTINCT internal_id) FROM eligible e WHERE e.po = p.po) AS invoices,
+    (SELECT count(DISTINCT source_file) FROM po_workbook_rows r
+     WHERE regexp_replace(r.source_file, '\\.xlsx$', '') = p.po) AS files,
+    (SELECT count(*) FROM lines l WHERE l.po = p.po) AS lines,
+    (SELECT count(l.available) FROM lines l WHERE l.po = p.po) AS lines_with_balance
+  FROM pos p WHERE po IS NOT NULL
+)
+SELECT *, CASE WHEN files = 0 THEN 'workbook' WHEN lines_with_balance = 0 THEN 'balance' END AS missing
+FROM counted"""),
         "site_balances": _with(cfg, "SELECT * FROM site_balances"),
         "budget_gate": _with(cfg, "SELECT * FROM gate"),
         "approved_invoices": _with(cfg, "SELECT * FROM approved"),
@@ -522,3 +538,4 @@ MONTHLY_BILLING_RUN_SQL = _DEFAULT_SQL["monthly_billing_run"]
 PORTAL_RECONCILIATION_SQL = _DEFAULT_SQL["portal_reconciliation"]
 MONTHLY_BACKFILL_SQL = _DEFAULT_SQL["monthly_backfill"]
 PORTAL_DISCREPANCIES_SQL = _DEFAULT_SQL["portal_discrepancies"]
+PO_WORKBOOK_ARRIVALS_SQL = _DEFAULT_SQL["po_workbook_arrivals"]

@@ -81,6 +81,13 @@ def po_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return budget.po_lines(Tables(spark, tables_dir).po_workbook_rows)
 
 
+def po_workbook_arrivals(spark: SparkSession, tables_dir: str,
+                         cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """POs with their billable invoices, workbook files and lines, and what is still missing."""
+    chain = BillingChain(spark, tables_dir, cfg)
+    return budget.po_workbook_arrivals(chain.eligible, chain.tables.po_workbook_rows)
+
+
 def site_balances(spark: SparkSession, tables_dir: str,
                   cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Remaining balance for each site total, own line first, else the partner's."""

@@ -41,6 +41,7 @@ QUERIES = {
     "review_exceptions_strict": q.review_exceptions_strict,
     "submission_strict": q.submission_strict,
     "monthly_backfill": q.monthly_backfill,
+    "po_workbook_arrivals": q.po_workbook_arrivals,
     "monthly_billing_run": q.monthly_billing_run,
 }
 
