@@ -7,7 +7,14 @@ from billrun.functions.dates import (
     try_parse_timestamp,
     ts_literal,
 )
-from billrun.functions.money import MONEY, extract_available, money_sum, parse_money, strip_edges
+from billrun.functions.money import (
+    MONEY,
+    extract_available,
+    money_sum,
+    parse_money,
+    strip_edges,
+    try_parse_money,
+)
 from billrun.functions.predicates import (
     contains_any,
     contains_any_token,
@@ -36,6 +43,7 @@ __all__ = [
     "site_po_label",
     "spans_prior_month",
     "strip_edges",
+    "try_parse_money",
     "try_parse_timestamp",
     "ts_literal",
     "within_budget",

@@ -31,6 +31,15 @@ def strip_edges(c: Column | str) -> Column:
     return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
+def try_parse_money(c: Column | str) -> Column:
+    """As :func:`parse_money`, but text that is no amount gives null."""
+    bare = F.translate(strip_edges(c), "$,", "")
+    signed = F.when(
+        bare.contains("("), F.concat(F.lit("-"), F.translate(bare, "()", ""))
+    ).otherwise(bare)
+    return signed.try_cast(MONEY)
+
+
 def parse_money(c: Column | str) -> Column:
     """Accounting text to ``decimal(18,2)``.
 
@@ -39,12 +48,8 @@ def parse_money(c: Column | str) -> Column:
     null. Any other text fails the job, whether ANSI mode is on or off, as a bad amount
     must never be billed silently.
     """
-    bare = F.translate(strip_edges(c), "$,", "")
-    signed = F.when(
-        bare.contains("("), F.concat(F.lit("-"), F.translate(bare, "()", ""))
-    ).otherwise(bare)
     failure = F.raise_error(F.concat(F.lit("unparseable amount text: "), _col(c)))
-    return F.coalesce(signed.try_cast(MONEY), F.when(signed.isNotNull(), failure.cast(MONEY)))
+    return F.coalesce(try_parse_money(c), F.when(_col(c).isNotNull(), failure.cast(MONEY)))
 
 
 def extract_available(c: Column | str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billrun.config import DEFAULT_CONFIG, BillingConfig
+from billrun.functions import MONEY, try_parse_money
 from billrun.operators import set_alignment, sets_equal
 
 
@@ -58,3 +59,17 @@ def portal_discrepancies(submission: DataFrame, portal: DataFrame) -> DataFrame:
     return a.where(~F.col("in_left") | ~F.col("in_right")).select(
         "invoice_number",
         F.when(F.col("in_left"), "not_on_portal").otherwise("not_submitted").alias("side"))
+
+
+def portal_amount_mismatches(submitted: DataFrame, statement: DataFrame) -> DataFrame:
+    """Amounts the portal booked for a submitted number that was sent with no such amount.
+
+    ``submitted`` has the distinct ``invoice_number, submitted_amount`` and is read
+    twice. Each booked amount that differs is paired with every submitted amount of its
+    number; one that cannot be read always differs.
+    """
+    booked = statement.select("invoice_number", try_parse_money("invoice_amount").alias("portal_amount")).distinct()
+    sent = submitted.withColumnRenamed("submitted_amount", "portal_amount")
+    return (booked.join(sent, ["invoice_number", "portal_amount"], "left_anti").join(submitted, "invoice_number")
+            .select("invoice_number", "submitted_amount", "portal_amount",
+                    (F.col("portal_amount") - F.col("submitted_amount")).cast(MONEY).alias("difference")))

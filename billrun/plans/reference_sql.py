@@ -436,6 +436,15 @@ SELECT p.site, p.colocated,
   (SELECT count(*) FROM pairs x WHERE x.site = p.site) AS partners
 FROM pairs p""",
         "po_lines": "WITH " + _PO_LINES_CTE + "\nSELECT * FROM lines",
+        "portal_amount_mismatches": _with(cfg, f""",
+sent AS (SELECT DISTINCT invoice_number, coalesce(invoice_amount, 0) AS submitted_amount FROM submission),
+booked AS (
+  SELECT DISTINCT invoice_number, TRY_{_money("invoice_amount")} AS portal_amount FROM portal_statement
+)
+SELECT invoice_number, submitted_amount, portal_amount, portal_amount - submitted_amount AS difference
+FROM booked b JOIN sent USING (invoice_number)
+WHERE portal_amount IS NULL OR NOT EXISTS (SELECT 1 FROM sent s
+  WHERE s.invoice_number = b.invoice_number AND s.submitted_amount = b.portal_amount)"""),
         "po_workbook_arrivals": _with(cfg, """,
 pos AS (
   SELECT po FROM eligible UNION
@@ -539,3 +548,4 @@ PORTAL_RECONCILIATION_SQL = _DEFAULT_SQL["portal_reconciliation"]
 MONTHLY_BACKFILL_SQL = _DEFAULT_SQL["monthly_backfill"]
 PORTAL_DISCREPANCIES_SQL = _DEFAULT_SQL["portal_discrepancies"]
 PO_WORKBOOK_ARRIVALS_SQL = _DEFAULT_SQL["po_workbook_arrivals"]
+PORTAL_AMOUNT_MISMATCHES_SQL = _DEFAULT_SQL["portal_amount_mismatches"]

@@ -197,6 +197,18 @@ def portal_discrepancies(spark: SparkSession, tables_dir: str,
     return reconciliation.portal_discrepancies(chain.submission, chain.tables.portal_invoices)
 
 
+def portal_amount_mismatches(spark: SparkSession, tables_dir: str,
+                             cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Invoices that the portal's statement books with another amount than was submitted."""
+    chain = BillingChain(spark, tables_dir, cfg)
+    # Numbers and amounts of the upload table do not depend on PO lines or its sequence.
+    kept = submission_plan.not_held_back(chain.merged, None, cfg)
+    sent = kept.select(F.coalesce("consolidated_number", "document_number").alias("invoice_number"),
+                       F.coalesce("total", F.lit(0).cast(kept.schema["total"].dataType)).alias("submitted_amount"))
+    sent = stash(sent.where("invoice_number is not null").distinct(), "submitted-amounts")
+    return reconciliation.portal_amount_mismatches(sent, chain.tables.portal_statement)
+
+
 # Strict semantics ------------------------------------------------------------
 
 def eligible_invoices_strict(spark: SparkSession, tables_dir: str,

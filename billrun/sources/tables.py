@@ -53,6 +53,8 @@ PORTAL_INVOICES = _schema(
     ("received_at", TimestampType()),
 )
 
+PORTAL_STATEMENT = _schema(("invoice_number", S), ("po_number", S), ("invoice_amount", S))
+
 SCHEMAS = {
     "invoice_export": INVOICE_EXPORT,
     "site_master": SITE_MASTER,
@@ -60,6 +62,7 @@ SCHEMAS = {
     "po_workbook_rows": PO_WORKBOOK_ROWS,
     "consolidated_numbers": CONSOLIDATED_NUMBERS,
     "portal_invoices": PORTAL_INVOICES,
+    "portal_statement": PORTAL_STATEMENT,
 }
 
 
@@ -73,7 +76,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessors for the six inputs of one folder."""
+    """Lazy accessors for the inputs of one folder."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
@@ -106,6 +109,10 @@ class Tables:
     def portal_invoices(self) -> DataFrame:
         return self._read("portal_invoices")
 
+    @property
+    def portal_statement(self) -> DataFrame:
+        return self._read("portal_statement")
+
 
 # Timestamps in CSV files: ISO date and time with fraction and zone offset.
 TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"

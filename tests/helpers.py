@@ -6,7 +6,7 @@ import decimal
 import duckdb
 
 INPUT_TABLES = ("invoice_export", "site_master", "colocation", "po_workbook_rows",
-                "consolidated_numbers", "portal_invoices")
+                "consolidated_numbers", "portal_invoices", "portal_statement")
 
 
 def norm(v):

@@ -42,6 +42,7 @@ QUERIES = {
     "submission_strict": q.submission_strict,
     "monthly_backfill": q.monthly_backfill,
     "po_workbook_arrivals": q.po_workbook_arrivals,
+    "portal_amount_mismatches": q.portal_amount_mismatches,
     "monthly_billing_run": q.monthly_billing_run,
 }
 
