@@ -22,8 +22,11 @@ from billrun.llm.words import Words, slices, split_words, text_bytes
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW = 5
-#: Probability from which a text is poor or toxic.
-THRESHOLD = 0.5
+#: Probability from which a text is poor.
+POOR_THRESHOLD = 0.5
+#: Probability from which a text is toxic. A toxic text that stays costs more than a clean one that goes: of labelled
+#: texts kept from training, this rejects 92 % of the toxic ones and 4 % of the clean ones (0.5: 77 % and 0.6 %).
+TOXIC_THRESHOLD = 0.15
 #: Labelled texts that the model is fitted on, for each combination of labels.
 TRAINING_TEXTS = 600
 BITS = 13
@@ -209,7 +212,7 @@ def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, the measures, ``base_failed``, ``kept``, and the
     probabilities ``poor`` and ``toxic``. A document is kept if it passes the
-    fixed rules and both probabilities stay below ``THRESHOLD``. Null and empty texts have no
+    fixed rules and both probabilities stay below their thresholds. Null and empty texts have no
     words and fail. Without labels only the fixed rules decide.
     """
     shared = documents.sparkSession.sparkContext.broadcast(train(documents, labels))
@@ -220,7 +223,7 @@ def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
             found = measures(column, split_words(column, alphanumeric=False, fold=False))
             rows = _scaled(_features(column))
             poor, toxic = (model.probability(rows).astype(np.float64) for model in shared.value)
-            found["kept"] = ~found["base_failed"] & (poor < THRESHOLD) & (toxic < THRESHOLD)
+            found["kept"] = ~found["base_failed"] & (poor < POOR_THRESHOLD) & (toxic < TOXIC_THRESHOLD)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()),
                                               *(pa.array(v) for v in found.values()), pa.array(poor), pa.array(toxic)],
                                              names=["doc_id", *found, "poor", "toxic"])
