@@ -1,8 +1,8 @@
 """Personal data: direct identifiers, and terms that give them away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their form.
-A word next to them can reveal as much: if most documents with a rare word also
-mention one and the same person's address, the word identifies that person.
+A word can reveal as much: if most documents with a rare word also mention one
+and the same person's address, the word identifies that person, wherever it stands.
 Co-occurrence over the whole corpus measures this. A term that raises the
 probability of an entity beyond the thresholds below is removed wherever it
 stands. Everything runs in built-in expressions.
@@ -18,8 +18,8 @@ from billrun.session import stash
 
 KINDS = ["email", "ip", "card", "phone"]
 TERM = "term"
-#: A term discloses an entity when it stands near it in so many different passages, when this share
-#: of the term's documents mention the entity, and when it tells at least so many bits about it.
+#: A term discloses an entity when it stands near it in so many different passages or shares so many different
+#: documents with it, when this share of the term's documents mention the entity, and when it tells at least so many bits about it.
 MIN_PASSAGES = 3
 MIN_SHARE = 0.5
 MIN_BITS = 4.0
@@ -60,6 +60,31 @@ def _words(text: Column) -> Column:
     return F.filter(F.array_distinct(F.split(F.lower(text), _WORD)), lambda w: F.length(w) > 1)
 
 
+def _shared_documents(documents: DataFrame, near: DataFrame, known: DataFrame, spread: DataFrame) -> DataFrame:
+    """Terms and entities that stand anywhere in the same documents: ``entity, term, passages, both``.
+
+    Documents differ by the lowest or the highest hash of their words, which copies with few changes mostly share:
+    else a document and its near copies would make all their rare words disclosing. Pairs that can't reach the thresholds are left out: a term's documents are at most the entity's
+    mentions by ``MIN_SHARE``.
+    """
+    possible = known.where((F.col("mentions") >= MIN_PASSAGES) & (F.col("mentions") * 2 ** MIN_BITS <= F.col("total")))
+    mentioned = (near.join(possible, "entity").groupBy("doc_id", "entity")
+                 .agg(F.max("mentions").alias("mentions")))
+    most = mentioned.groupBy("doc_id").agg(F.max("mentions").alias("most"))
+    # An address is no context of its own.
+    words = _words(F.regexp_replace("text", _PATTERNS["email"], " "))
+    hashes = F.transform("words", lambda w: F.xxhash64(w))
+    terms = (documents.select("doc_id", "text").join(most, "doc_id").select("doc_id", "most", words.alias("words"))
+             .select("doc_id", "most", F.array_min(hashes).alias("lowest"), F.array_max(hashes).alias("highest"),
+                     F.explode("words").alias("term"))
+             .join(spread.where(F.col("documents") >= MIN_PASSAGES), "term")
+             .where(F.col("documents") * MIN_SHARE <= F.col("most")))
+    return (terms.join(mentioned, "doc_id").where(F.col("documents") * MIN_SHARE <= F.col("mentions"))
+            .groupBy("entity", "term")
+            .agg(F.greatest(F.countDistinct("lowest"), F.countDistinct("highest")).alias("passages"),
+                 F.countDistinct("doc_id").alias("both")))
+
+
 def disclosing_terms(documents: DataFrame, identifiers: DataFrame) -> DataFrame:
     """Terms that reveal an entity: ``term, entity, passages, share, bits``.
 
@@ -71,16 +96,20 @@ def disclosing_terms(documents: DataFrame, identifiers: DataFrame) -> DataFrame:
     after = F.regexp_replace("after", r"\p{L}+$", "")
     near = identifiers.select("doc_id", F.lower("found").alias("entity"),
                               _words(F.concat_ws(" ", before, after)).alias("terms"))
-    pairs = (near.withColumn("passage", F.xxhash64("terms")).select("doc_id", "entity", "passage", F.explode("terms").alias("term"))
+    near = near.withColumn("passage", F.xxhash64("terms"))
+    total = documents.agg(F.count("*").alias("total"))
+    known = stash(near.groupBy("entity").agg(F.countDistinct("doc_id").alias("mentions")).join(F.broadcast(total)),
+                  "entities")
+    spread = stash(documents.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term")
+                   .agg(F.count("*").alias("documents")), "term-documents")
+    pairs = (near.select("doc_id", "entity", "passage", F.explode("terms").alias("term"))
              .groupBy("entity", "term").agg(F.countDistinct("passage").alias("passages"),
                                             F.countDistinct("doc_id").alias("both"))
+             .unionByName(_shared_documents(documents, near, known, spread))
+             .groupBy("entity", "term").agg(F.max("passages").alias("passages"), F.max("both").alias("both"))
              .where(F.col("passages") >= MIN_PASSAGES))
-    known = near.groupBy("entity").agg(F.countDistinct("doc_id").alias("mentions"))
-    spread = (documents.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term")
-              .agg(F.count("*").alias("documents")))
-    total = documents.agg(F.count("*").alias("total"))
     share = F.col("both") / F.col("documents")
-    return (pairs.join(spread, "term").join(known, "entity").join(F.broadcast(total))
+    return (pairs.join(spread, "term").join(known, "entity")
             .select("term", "entity", "passages", share.alias("share"),
                     F.log2(share / (F.col("mentions") / F.col("total"))).alias("bits"))
             .where((F.col("share") >= MIN_SHARE) & (F.col("bits") >= MIN_BITS)))
