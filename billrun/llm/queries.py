@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billrun.llm import (decontamination, language, packing, passages, privacy, quality, secret_scan, similarity,
-                         token_counts, warc)
+from billrun.llm import (decontamination, fingerprints, language, packing, passages, privacy, quality, resampling,
+                         secret_scan, similarity, spelling, token_counts, warc)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -73,3 +73,18 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document."""
     return privacy.private_spans_by_document(read_table(spark, tables_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarter of the documents drawn by likeness to the benchmark texts, with every document's score."""
+    return resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def similar_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint and the group of documents with almost equal ones."""
+    return fingerprints.fingerprint_groups(read_table(spark, tables_dir, "documents"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vocabulary of the documents, with the usual form of words spelled almost like it."""
+    return spelling.spelling_variants(read_table(spark, tables_dir, "documents"))
