@@ -97,10 +97,13 @@ class BillingChain:
     # Strict semantics -------------------------------------------------------
 
     @cached_property
-    def eligible_strict(self) -> DataFrame:
+    def scope_strict(self) -> DataFrame:
         t = self.tables
-        return strict.eligible_invoices_strict(t.invoice_export, t.site_master, t.colocation,
-                                               self.cfg)
+        return strict.strict_scope(t.invoice_export, t.site_master, t.colocation, self.cfg)
+
+    @cached_property
+    def eligible_strict(self) -> DataFrame:
+        return strict.eligible_invoices_strict(self.scope_strict, self.tables.site_master, self.tables.colocation)
 
     @cached_property
     def eligible_strict_shared(self) -> DataFrame:
@@ -109,8 +112,7 @@ class BillingChain:
 
     @cached_property
     def eligible_rejections(self) -> DataFrame:
-        t = self.tables
-        return strict.eligible_rejections(t.invoice_export, t.site_master, t.colocation, self.cfg)
+        return strict.eligible_rejections(self.scope_strict)
 
     @cached_property
     def site_totals_strict(self) -> DataFrame:

@@ -9,9 +9,9 @@ and returns its main table read back from storage.
 
 Reruns are safe: every table is a pure function of the inputs and ``as_of``,
 and a write replaces only that month's partitions, so a run stopped at any
-point and started again ends with the same tables as an uninterrupted one. A
-run is marked complete with its parameters; starting it again takes back its
-mark and those of the runs that build on it.
+point and started again ends with the same tables as an uninterrupted one.
+Which runs are complete is kept in a log (:mod:`billrun.plans.run_log`), so a
+run can first redo what its inputs or parameters have made out of date.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ from billrun.config import DEFAULT_CONFIG, BillingConfig
 from billrun.plans import budget, eligibility, reconciliation
 from billrun.plans import submission as submit
 from billrun.plans.chain import BillingChain
+from billrun.plans.run_log import ORDINARY, RUNS, Run, completed_runs, monthly_run, take_back
 from billrun.session import stash
 from billrun.sources.outputs import (
     read_month,
@@ -35,22 +35,6 @@ from billrun.sources.outputs import (
     write_text_month,
 )
 
-RUNS = ("prepare", "validate", "submit", "reconcile")
-
-
-def _mark(spark: SparkSession, root: str, run: str, cfg: BillingConfig, complete: bool) -> None:
-    """Record with which parameters a run was completed, or that it no longer is."""
-    row = spark.range(1).select(F.lit(complete).alias("complete"), F.lit(run).alias("run"),
-                                F.lit(repr(cfg)).alias("parameters"))
-    write_month(row, f"{root}/run_log", run, cfg.as_of)
-
-
-def _start(spark: SparkSession, root: str, run: str, cfg: BillingConfig) -> None:
-    """Take back the marks of this run and of those that build on it."""
-    for name in RUNS[RUNS.index(run):]:
-        _mark(spark, root, name, cfg, complete=False)
-
-
 def store_result(df: DataFrame, root: str, run: str, name: str,
                  cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Write table ``name``, which belongs to ``run``, for ``as_of`` and return its rows.
@@ -60,26 +44,12 @@ def store_result(df: DataFrame, root: str, run: str, name: str,
     that build on it no longer count as complete, since their tables may not fit this one.
     """
     rows = stash(df, name)
-    _start(df.sparkSession, root, run, cfg)
+    take_back(df.sparkSession, root, run, cfg)
     write_month(rows, root, name, cfg.as_of)
     return rows
 
 
-def completed_runs(spark: SparkSession, root: str, cfg: BillingConfig) -> set[str]:
-    """Names of the runs recorded as complete for ``cfg``, its run date and all other parameters."""
-    done = set()
-    for run in RUNS:
-        try:
-            mark = read_month(spark, f"{root}/run_log", run, cfg.as_of).first()
-        except AnalysisException as exc:
-            if exc.getCondition() != "PATH_NOT_FOUND":
-                raise
-            continue
-        if mark and mark["complete"] and mark["parameters"] == repr(cfg):
-            done.add(run)
-    return done
-
-
+@monthly_run("prepare")
 def monthly_prepare(spark: SparkSession, tables_dir: str, root: str,
                     cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Write eligible, site_totals, po_worklist and row_audit; return eligible.
@@ -87,7 +57,6 @@ def monthly_prepare(spark: SparkSession, tables_dir: str, root: str,
     The row audit is written first: it parses every money and date value of
     the export, so bad text fails the run before any other table is written.
     """
-    _start(spark, root, "prepare", cfg)
     chain = BillingChain(spark, tables_dir, cfg)
     t = chain.tables
     audit = eligibility.row_audit(t.invoice_export, t.site_master, t.colocation, cfg)
@@ -95,10 +64,10 @@ def monthly_prepare(spark: SparkSession, tables_dir: str, root: str,
     eligible = write_and_read(chain.eligible, root, "eligible", cfg.as_of)
     write_month(eligibility.site_totals(eligible), root, "site_totals", cfg.as_of)
     write_month(eligibility.po_worklist(eligible), root, "po_worklist", cfg.as_of)
-    _mark(spark, root, "prepare", cfg, complete=True)
     return eligible
 
 
+@monthly_run("validate")
 def monthly_validate(spark: SparkSession, tables_dir: str, root: str,
                      cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Write PO lines, balances, gate, approved, exceptions and the consolidation plan.
@@ -106,7 +75,6 @@ def monthly_validate(spark: SparkSession, tables_dir: str, root: str,
     Returns the budget gate. The gate is written once and approved rows and
     exceptions are read from it, so its joins run once.
     """
-    _start(spark, root, "validate", cfg)
     chain = BillingChain(spark, tables_dir, cfg)
     eligible = read_month(spark, root, "eligible", cfg.as_of)
     totals = read_month(spark, root, "site_totals", cfg.as_of)
@@ -121,7 +89,6 @@ def monthly_validate(spark: SparkSession, tables_dir: str, root: str,
     members = write_and_read(budget.consolidation_members(approved), root,
                              "consolidation_members", cfg.as_of)
     write_month(budget.consolidation_totals(members), root, "consolidation_totals", cfg.as_of)
-    _mark(spark, root, "validate", cfg, complete=True)
     return gate
 
 
@@ -130,6 +97,7 @@ def write_exceptions_stage(report: DataFrame, root: str, as_of: dt.date, stage:
     write_month(report, root, "exceptions_report", as_of, stage=stage)
 
 
+@monthly_run("submit")
 def monthly_submit(spark: SparkSession, tables_dir: str, root: str,
                    cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Write merged invoices, review exceptions and the upload table; return the upload table.
@@ -137,7 +105,6 @@ def monthly_submit(spark: SparkSession, tables_dir: str, root: str,
     Invoices are excluded by the budget exceptions of the validate run only,
     never by review rows of an earlier submit run, so reruns are identical.
     """
-    _start(spark, root, "submit", cfg)
     chain = BillingChain(spark, tables_dir, cfg)
     eligible = read_month(spark, root, "eligible", cfg.as_of)
     exceptions = read_month(spark, root, "exceptions", cfg.as_of)
@@ -149,17 +116,16 @@ def monthly_submit(spark: SparkSession, tables_dir: str, root: str,
     write_exceptions_stage(submit.exceptions_report(None, review, cfg), root, cfg.as_of, "review")
     upload = write_and_read(submit.submission(merged, review, lines, cfg), root, "submission",
                             cfg.as_of)
-    _mark(spark, root, "submit", cfg, complete=True)
     return upload
 
 
+@monthly_run("reconcile")
 def monthly_reconcile(spark: SparkSession, tables_dir: str, root: str,
                       cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Write tracking pairs and the verdict text; return the tracking pairs.
 
     Tracking is written before, and regardless of, the verdict.
     """
-    _start(spark, root, "reconcile", cfg)
     chain = BillingChain(spark, tables_dir, cfg)
     t = chain.tables
     sub = read_month(spark, root, "submission", cfg.as_of)
@@ -168,42 +134,38 @@ def monthly_reconcile(spark: SparkSession, tables_dir: str, root: str,
                            root, "tracking", cfg.as_of)
     verdict = reconciliation.reconcile_verdict(sub, t.portal_invoices)
     write_text_month(reconciliation.verdict_text(verdict), root, "verdict", cfg.as_of)
-    _mark(spark, root, "reconcile", cfg, complete=True)
     return pairs
 
 
-def run_through(spark: SparkSession, tables_dir: str, root: str, last: str,
-                cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Run ``last``, first running any earlier run not yet complete for ``as_of``.
+STEPS: dict[str, Run] = {"prepare": monthly_prepare, "validate": monthly_validate,
+                         "submit": monthly_submit, "reconcile": monthly_reconcile}
+
+
+def run_through(spark: SparkSession, tables_dir: str, root: str, last: str, cfg: BillingConfig = DEFAULT_CONFIG,
+                steps: dict[str, Run] = STEPS, log: str = ORDINARY) -> DataFrame:
+    """Run ``last``, first running any earlier run not complete for ``cfg`` and the present inputs.
 
     Returns what ``last`` returns. ``last`` itself is always redone, which
     rewrites its tables with the same content for the same inputs.
     """
-    steps = _steps()
-    done = completed_runs(spark, root, cfg)
+    done = completed_runs(spark, tables_dir, root, cfg, log)
     for run in RUNS[:RUNS.index(last)]:
         if run not in done:
             steps[run](spark, tables_dir, root, cfg)
     return steps[last](spark, tables_dir, root, cfg)
 
 
-def _steps():
-    return {"prepare": monthly_prepare, "validate": monthly_validate,
-            "submit": monthly_submit, "reconcile": monthly_reconcile}
-
-
 def monthly_billing_run(spark: SparkSession, tables_dir: str, root: str,
                         cfg: BillingConfig = DEFAULT_CONFIG, resume: bool = False) -> DataFrame:
     """Prepare, validate, submit and reconcile in order; return the upload table.
 
-    With ``resume``, runs already recorded as complete for ``as_of`` are
+    With ``resume``, runs that are complete for ``cfg`` and the present inputs are
     skipped; without it every run is redone, which writes the same tables.
     """
-    done = completed_runs(spark, root, cfg) if resume else set()
-    steps = _steps()
+    done = completed_runs(spark, tables_dir, root, cfg) if resume else set()
     for run in RUNS:
         if run not in done:
-            steps[run](spark, tables_dir, root, cfg)
+            STEPS[run](spark, tables_dir, root, cfg)
     return read_month(spark, root, "submission", cfg.as_of)
 
 
@@ -214,8 +176,11 @@ def monthly_backfill(spark: SparkSession, tables_dir: str, root: str, months: Se
     The export is scanned once; each row is tagged with every run date it
     qualifies for and ``as_of`` is a grouping and join key from there on, so
     months never mix. Each month's tables are written under its own
-    ``as_of`` partition; the union of the gates is returned with ``as_of``.
+    ``as_of`` partition; the union of the gates is returned with ``as_of``. The
+    months' runs no longer count as complete, as their other tables may not fit these.
     """
+    for month in months:
+        take_back(spark, root, "prepare", cfg.with_as_of(month))
     t = BillingChain(spark, tables_dir, cfg).tables
     by = ["as_of"]
     eligible = write_and_read(

@@ -53,10 +53,8 @@ def strict_scope(raw_export: DataFrame, site_master: DataFrame, colocation: Data
                                ).drop("site_code", "_co_key")
 
 
-def eligible_rejections(raw_export: DataFrame, site_master: DataFrame, colocation: DataFrame,
-                        cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Scoped rows rejected because their site is listed more than once, with the reason."""
-    scoped = strict_scope(raw_export, site_master, colocation, cfg)
+def eligible_rejections(scoped: DataFrame) -> DataFrame:
+    """Rows of :func:`strict_scope` rejected because their site is listed more than once, with the reason."""
     reasons = F.filter(F.array(
         F.when(F.col("_sm_rows") > 1, F.lit("site_master_repeated")),
         F.when(F.col("_co_rows") > 1, F.lit("colocation_repeated"))), lambda r: r.isNotNull())
@@ -68,15 +66,12 @@ def eligible_rejections(raw_export: DataFrame, site_master: DataFrame, colocatio
                     F.col("_co_rows").cast("bigint").alias("colocation_rows")))
 
 
-def eligible_invoices_strict(raw_export: DataFrame, site_master: DataFrame,
-                             colocation: DataFrame,
-                             cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+def eligible_invoices_strict(scoped: DataFrame, site_master: DataFrame, colocation: DataFrame) -> DataFrame:
     """Eligible invoices with a whole-token parent and sites listed at most once.
 
-    Each returned row appears exactly as often as in the export. The joins
+    ``scoped`` are the rows of :func:`strict_scope`. Each returned row appears exactly as often as in the export. The joins
     are to lookups restricted to singly listed sites, so they cannot add rows.
     """
-    scoped = strict_scope(raw_export, site_master, colocation, cfg)
     kept = scoped.where((F.col("_sm_rows") == 1) & (F.col("_co_rows") <= 1))
     return eligibility.attach_sites(kept.drop("_sm_rows", "_co_rows"), site_master, colocation)
 
@@ -170,6 +165,27 @@ STRICT_MEMBER_COLUMNS = ("internal_id", "site", "po", "site_po", "document_numbe
                          "total", "partner_site")
 
 
+def budget_exceptions_strict(gate: DataFrame) -> DataFrame:
+    """Gate rows over budget or without a balance or total, with the reason; approved rows are all others."""
+    reason = F.when(F.col("available").isNull() | F.col("pooled_total").isNull(), "no_balance").otherwise("over_budget")
+    return gate.where(~F.col("within_budget")).withColumn("reason", reason)
+
+
+def po_line_commitments(balances: DataFrame) -> DataFrame:
+    """What the sites that pass the gate draw from each PO line together.
+
+    ``balances`` are strict balances, one row per site and PO. The gate judges each
+    group by itself, so sites that share a line can each fit while together they do
+    not; ``overcommitted`` marks such lines. Each site counts with its own total once.
+    """
+    passed = balances.where(within_budget("pooled_total", "available"))
+    drawn = passed.groupBy("po", "po_line", "available").agg(
+        F.count("*").alias("sites"), money_sum("site_total").alias("committed"))
+    return drawn.select("po", "po_line", "available", "sites", "committed",
+                        (F.col("available") - F.col("committed")).cast(MONEY).alias("remaining"),
+                        (F.col("committed") > F.col("available")).alias("overcommitted"))
+
+
 def consolidation_members_strict(gate: DataFrame) -> DataFrame:
     """Approved invoices of site-and-PO groups holding two or more distinct invoices.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from billrun import queries as q
 from billrun.config import DEFAULT_CONFIG
-from billrun.plans import runs
+from billrun.plans import run_log, runs, strict_runs
 from billrun.plans.chain import BillingChain
 from billrun.plans.submission import exceptions_report
 from billrun.session import runs_root
@@ -75,9 +75,9 @@ def test_rerun_replaces_only_its_stage(spark, tables, root):
 
 def test_resume_skips_completed_runs(spark, tables, root):
     runs.monthly_submit(spark, tables, root)  # what was reconciled before is out of date
-    assert runs.completed_runs(spark, root, DEFAULT_CONFIG) == set(runs.RUNS) - {"reconcile"}
+    assert runs.completed_runs(spark, tables, root, DEFAULT_CONFIG) == set(runs.RUNS) - {"reconcile"}
     sub = runs.monthly_billing_run(spark, tables, root, resume=True)
-    assert runs.completed_runs(spark, root, DEFAULT_CONFIG) == set(runs.RUNS)
+    assert runs.completed_runs(spark, tables, root, DEFAULT_CONFIG) == set(runs.RUNS)
     assert rows_of(sub) == rows_of(stored(spark, root, "submission"))
 
 
@@ -121,13 +121,71 @@ def test_an_empty_result_replaces_the_month_and_no_other(spark, scratch):
     assert read_month(spark, out, "kept", other).count() == 0
 
 
-def test_marks_hold_for_their_parameters_only(spark, scratch):
+def test_marks_hold_for_their_parameters_only(spark, tables, scratch):
     out = tempfile.mkdtemp(prefix="marks-", dir=scratch)
     for run in runs.RUNS:
-        runs._mark(spark, out, run, DEFAULT_CONFIG, complete=True)
-    assert runs.completed_runs(spark, out, dataclasses.replace(DEFAULT_CONFIG, parents=("P1",))) == set()
-    runs._start(spark, out, "submit", DEFAULT_CONFIG)
-    assert runs.completed_runs(spark, out, DEFAULT_CONFIG) == {"prepare", "validate"}
+        inputs = run_log.input_fingerprint(spark, tables, run_log.INPUTS[run])
+        run_log.mark_complete(spark, out, run, DEFAULT_CONFIG, inputs)
+    assert runs.completed_runs(spark, tables, out, DEFAULT_CONFIG) == set(runs.RUNS)
+    assert runs.completed_runs(spark, tables, out, dataclasses.replace(DEFAULT_CONFIG, parents=("P1",))) == set()
+    runs.take_back(spark, out, "submit", DEFAULT_CONFIG)
+    assert runs.completed_runs(spark, tables, out, DEFAULT_CONFIG) == {"prepare", "validate"}
+
+
+def test_a_backfill_makes_the_months_runs_due_again(spark, tables, scratch):
+    out = tempfile.mkdtemp(prefix="backfill-", dir=scratch)
+    first = rows_of(runs.run_through(spark, tables, out, "submit"))
+    one_parent = dataclasses.replace(DEFAULT_CONFIG, parents=DEFAULT_CONFIG.parents[:1])
+    runs.monthly_backfill(spark, tables, out, [AS_OF], one_parent)
+    assert runs.completed_runs(spark, tables, out, DEFAULT_CONFIG) == set()
+    assert rows_of(runs.run_through(spark, tables, out, "submit")) == first
+
+
+def copy_inputs(spark, tables, folder):
+    for name in INPUT_TABLES:
+        spark.read.parquet(f"{tables}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_a_changed_export_redoes_all_later_runs(spark, tables, scratch):
+    src, out = (tempfile.mkdtemp(prefix="changed-", dir=scratch) for _ in range(2))
+    copy_inputs(spark, tables, src)
+    assert runs.run_through(spark, src, out, "submit").count()
+    assert not strict_runs.monthly_billing_run(spark, src, out).isEmpty()
+    spark.read.parquet(f"{tables}/invoice_export.parquet").limit(0).write.mode("overwrite").parquet(
+        f"{src}/invoice_export.parquet")
+    assert runs.run_through(spark, src, out, "submit").isEmpty()
+    assert strict_runs.monthly_billing_run(spark, src, out).isEmpty()
+
+
+def test_strict_runs_write_the_strict_queries_and_nothing_else(spark, tables, root):
+    ordinary = rows_of(stored(spark, root, "submission"))
+    strict_runs.monthly_billing_run(spark, tables, root)
+    gate = q.budget_gate_strict(spark, tables)
+    approved = gate.where("within_budget")
+    expected = {
+        "eligible_strict": q.eligible_invoices_strict(spark, tables), "eligible_rejections": q.eligible_rejections(spark, tables),
+        "site_totals_strict": q.site_totals_strict(spark, tables), "po_lines_strict": q.po_lines(spark, tables),
+        "site_balances_strict": q.site_balances_strict(spark, tables), "budget_gate_strict": gate,
+        "approved_strict": approved, "consolidation_members_strict": q.consolidation_members_strict(spark, tables),
+        "merged_strict": q.merged_invoices_strict(spark, tables),
+        "review_exceptions_strict": q.review_exceptions_strict(spark, tables),
+        "submission_strict": q.submission_strict(spark, tables),
+    }
+    for name, df in expected.items():
+        assert rows_of(stored(spark, root, name)) == rows_of(df), name
+    exceptions = stored(spark, root, "exceptions_strict")
+    assert exceptions.count() + approved.count() == gate.count()
+    assert exceptions.where("(reason = 'no_balance') != (available IS NULL OR pooled_total IS NULL)").isEmpty()
+    verdict = spark.read.text(f"{table_dir(root, 'verdict_strict')}/as_of={AS_OF.isoformat()}").collect()
+    assert [r["value"] for r in verdict] in (["True"], ["False"])
+    assert not stored(spark, root, "tracking_strict").isEmpty()
+    assert rows_of(stored(spark, root, "submission")) == ordinary
+
+    # Stopped after validate and started again, it ends with the same upload table.
+    before = rows_of(stored(spark, root, "submission_strict"))
+    strict_runs.validate(spark, tables, root)
+    assert runs.completed_runs(spark, tables, root, DEFAULT_CONFIG, run_log.STRICT) == {"prepare", "validate"}
+    assert rows_of(strict_runs.monthly_billing_run(spark, tables, root)) == before
 
 
 WRITTEN_BY_QUERIES = {
@@ -156,7 +214,7 @@ def test_rows_of_a_query_outlive_a_new_write_and_undo_completion(spark, tables):
     first = q.approved_invoices(spark, tables)
     runs.monthly_prepare(spark, tables, out)
     runs.monthly_validate(spark, tables, out)
-    assert runs.completed_runs(spark, out, DEFAULT_CONFIG) == {"prepare", "validate"}
+    assert runs.completed_runs(spark, tables, out, DEFAULT_CONFIG) == {"prepare", "validate"}
     again = q.approved_invoices(spark, tables)
     assert rows_of(first) == rows_of(again)
-    assert runs.completed_runs(spark, out, DEFAULT_CONFIG) == {"prepare"}
+    assert runs.completed_runs(spark, tables, out, DEFAULT_CONFIG) == {"prepare"}
