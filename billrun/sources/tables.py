@@ -6,6 +6,8 @@ their leading zeros and a drifted file fails loudly at the scan.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -66,6 +68,27 @@ SCHEMAS = {
 }
 
 
+# Headers of the delivered files, where they are not the column's own name in capitals or with spaces.
+HEADERS = {
+    "invoice_export": {
+        "Internal ID": "internal_id", "Document Number": "document_number", "Date": "invoice_date",
+        "Contract Start": "contract_start", "Contract End": "contract_end", "Subtotal": "subtotal",
+        "Tax Amount": "tax_amount", "Total": "total", "Top Level Parent": "top_level_parent",
+        "Location Number": "location_number", "Customer Billing Group": "customer_billing_group",
+        "Customer WO#": "customer_wo", "Description": "description",
+    },
+    "site_master": {"Site Code": "site_code", "Site Type": "site_type"},
+    "colocation": {"Site": "site", "Colocated": "colocated"},
+    "po_workbook_rows": {
+        "PO Line #": "po_line", "Description": "line_description", "Invoice Qty (?)": "invoice_qty", "Unit (?)": "unit",
+        "Price/Unit": "price_per_unit", "Item Amount": "item_amount", "Do not apply tax (?)": "do_not_apply_tax",
+        "Action": "action",
+    },
+    "consolidated_numbers": {"Site - WO#": "site_po", "Consolidated INV#": "consolidated_number"},
+    "portal_invoices": {"Invoice Number": "invoice_number"},
+}
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -114,29 +137,54 @@ class Tables:
         return self._read("portal_statement")
 
 
+# Read in place of an empty cell without quotes, to tell it from quoted empty text.
+_NO_VALUE = "\x00no value\x00"
+
 # Timestamps in CSV files: ISO date and time with fraction and zone offset.
 TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType,
+def read_csv_files(spark: SparkSession, folder: str, schema: StructType, header_map: dict[str, str] | None = None,
+                   glob: str = "*.csv") -> DataFrame:
+    """The CSV files of ``folder`` as one table, columns found by header in every file.
+
+    Adds ``source_file``, the file each row came from. Values may hold line
+    breaks. Files with equal headers are read together, so the plan grows with
+    the number of different headers only; each header is read from its file's first lines.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path")
+    by_header: dict[tuple, list[str]] = {}
+    for row in files.orderBy("path").collect():  # names of the delivered files
+        first = spark.read.option("escape", '"').csv(row["path"]).head()
+        if first is not None:
+            by_header.setdefault(tuple(first), []).append(row["path"])
+    if not by_header:
+        raise FileNotFoundError(f"no {glob} file with a header in {folder}")
+    parts = [read_csv_table(spark, paths, schema, header_map, multi_line=True, with_file=True)
+             for paths in by_header.values()]
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def read_csv_table(spark: SparkSession, path: str | list[str], schema: StructType,
                    header_map: dict[str, str] | None = None, multi_line: bool = False,
-                   null_tokens: tuple[str, ...] = ()) -> DataFrame:
+                   null_tokens: tuple[str, ...] = (), with_file: bool = False) -> DataFrame:
     """Read a CSV export with a header into ``schema``, matching columns by name.
 
     Every column is read as text, renamed through ``header_map`` (header text
     to column name) and cast by name, so a reordered or widened file still
-    loads and codes keep their leading zeros. Cells equal to one of
+    loads and codes keep their leading zeros. An empty cell is null, and empty text if quoted. Cells equal to one of
     ``null_tokens`` become null. The files of one folder must share one header:
-    a file whose columns stand in another order fails the job. ``multi_line`` allows quoted line breaks but
-    stops Spark from splitting a file, so it is off by default.
+    a file whose columns stand in another order fails the job; :func:`read_csv_files` takes any. ``multi_line``
+    allows quoted line breaks but stops Spark from splitting a file, so it is off by default. ``with_file`` adds
+    ``source_file``, the name of each row's file.
     """
     raw = (spark.read.option("header", True).option("escape", '"')
            .option("multiLine", multi_line).option("inferSchema", False)
-           .option("enforceSchema", False)
+           .option("enforceSchema", False).option("nullValue", _NO_VALUE)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("timestampFormat", TIMESTAMP_TEXT).csv(path))
     renamed = raw.withColumnsRenamed(header_map or {})
-    cols = []
+    cols = [F.col("_metadata.file_name").alias("source_file")] if with_file else []
     for field in schema.fields:
         if field.name in renamed.columns:
             c = F.col(field.name)
