@@ -47,19 +47,30 @@ def typed_export(raw: DataFrame) -> DataFrame:
     )
 
 
-def _scope(as_of: Column, cfg: BillingConfig, strict: bool) -> Column:
-    """The three eligibility filters for a run date given as a date column."""
+def scope_filters(as_of: Column, cfg: BillingConfig, strict: bool = False) -> tuple[Column, Column, Column]:
+    """The filters on invoice date, contract month and parent for a run date given as a date column."""
     start = F.date_sub(as_of, cfg.window_days).cast("timestamp_ntz")
-    end = as_of.cast("timestamp_ntz")
     month_start = F.add_months(F.trunc(as_of, "month"), -1)
     month_end = F.date_sub(F.trunc(as_of, "month"), 1)
     parent = (contains_any_token if strict else contains_any)("top_level_parent", cfg.parents)
-    return (
-        F.col("invoice_date").between(start, end)
-        & (F.to_date("contract_start") == month_start)
-        & (F.to_date("contract_end") == month_end)
-        & parent
-    )
+    return (F.col("invoice_date").between(start, as_of.cast("timestamp_ntz")),
+            (F.to_date("contract_start") == month_start) & (F.to_date("contract_end") == month_end), parent)
+
+
+def _scope(as_of: Column, cfg: BillingConfig, strict: bool) -> Column:
+    window, month, parent = scope_filters(as_of, cfg, strict)
+    return window & month & parent
+
+
+def latest_invoices(typed: DataFrame) -> DataFrame:
+    """One row per ``internal_id``: the one exported last, with all of its columns as they are.
+
+    Rows equal in both are copies. The comparison reads every column, so bad
+    text fails the job in older rows too, and it is combined before the shuffle.
+    """
+    others = [c for c in typed.columns if c not in ("internal_id", "exported_at")]
+    latest = typed.groupBy("internal_id").agg(F.max(F.struct("exported_at", *others)).alias("latest"))
+    return latest.select("internal_id", "latest.*").select(typed.columns)
 
 
 def scoped_invoices(typed: DataFrame, cfg: BillingConfig,
@@ -189,14 +200,7 @@ def row_audit(raw_export: DataFrame, site_master: DataFrame, colocation: DataFra
         *[parse_timestamp(c, c).alias(c) for c in DATE_COLUMNS],
         *[F.col(c).isNull().alias(f"_{c}_blank") for c in MONEY_COLUMNS + DATE_COLUMNS],
     )
-    as_of = F.lit(cfg.as_of)
-    start = F.date_sub(as_of, cfg.window_days).cast("timestamp_ntz")
-    in_window = F.coalesce(F.col("invoice_date").between(start, as_of.cast("timestamp_ntz")),
-                           F.lit(False))
-    in_month = F.coalesce(
-        (F.to_date("contract_start") == F.add_months(F.trunc(as_of, "month"), -1))
-        & (F.to_date("contract_end") == F.date_sub(F.trunc(as_of, "month"), 1)), F.lit(False))
-    parent = contains_any("top_level_parent", cfg.parents)
+    in_window, in_month, parent = (F.coalesce(f, F.lit(False)) for f in scope_filters(F.lit(cfg.as_of), cfg))
     parsed = F.lit(True)
     for c in MONEY_COLUMNS + DATE_COLUMNS:
         parsed = parsed & (F.col(c).isNotNull() | F.col(f"_{c}_blank"))

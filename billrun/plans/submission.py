@@ -45,21 +45,28 @@ def label_and_merge(invoices: DataFrame, consolidated: DataFrame, sum_amounts: b
     return merged.select(*MERGED_COLUMNS)
 
 
+def unexcepted_invoices(eligible: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """Eligible rows of invoices that are not among the budget exceptions."""
+    ids = exceptions.select(F.col("internal_id").alias("_x_id")).distinct()
+    return eligible.join(ids, eligible["internal_id"].eqNullSafe(ids["_x_id"]), "left_anti")
+
+
 def merged_invoices(eligible: DataFrame, exceptions: DataFrame, consolidated: DataFrame) -> DataFrame:
     """One merged row per site and PO from eligible invoices that are not budget exceptions.
 
     The exclusion reads budget exceptions only, never rows reported by an
     earlier submit run, so a rerun merges the same invoices.
     """
-    ids = exceptions.select(F.col("internal_id").alias("_x_id")).distinct()
-    kept = eligible.join(ids, eligible["internal_id"].eqNullSafe(ids["_x_id"]), "left_anti")
-    return label_and_merge(kept, consolidated)
+    return label_and_merge(unexcepted_invoices(eligible, exceptions), consolidated)
+
+
+def mixed_dates() -> Column:
+    """Whether a merged row's invoices differ in a date, which holds the row back."""
+    return F.col("invoice_date").isNull() | F.col("contract_start").isNull() | F.col("contract_end").isNull()
 
 
 def _review_reasons(cfg: BillingConfig, extra: list[Column] | None = None) -> Column:
-    mixed = (F.col("invoice_date").isNull() | F.col("contract_start").isNull()
-             | F.col("contract_end").isNull())
-    reasons = [F.when(mixed, F.lit("mixed_dates"))]
+    reasons = [F.when(mixed_dates(), F.lit("mixed_dates"))]
     reasons += [F.when(matches_keyword("description", k), F.lit(k)) for k in cfg.review_keywords]
     reasons += extra or []
     return F.filter(F.array(*reasons), lambda r: r.isNotNull())

@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billrun.config import BACKFILL_MONTHS, DEFAULT_CONFIG, BillingConfig
-from billrun.plans import budget, eligibility, reconciliation, runs, strict, workbooks
+from billrun.plans import budget, eligibility, invoices, reconciliation, runs, strict, strict_runs, workbooks
 from billrun.plans import submission as submission_plan
 from billrun.plans.chain import BillingChain
+from billrun.plans.run_log import STRICT, input_fingerprint, take_back
 from billrun.session import runs_root, stash
 from billrun.sources import Tables
+from billrun.sources.tables import table_path
 from billrun.sources.outputs import write_month, write_text_month
+from billrun.streaming import fold, keep_current, read_current
 
 
 # Stage 1: eligibility ---------------------------------------------------------
@@ -209,6 +212,41 @@ def portal_amount_mismatches(spark: SparkSession, tables_dir: str,
     return reconciliation.portal_amount_mismatches(sent, chain.tables.portal_statement)
 
 
+# Single invoices --------------------------------------------------------------
+
+def invoice_outcomes(spark: SparkSession, tables_dir: str,
+                     cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How far each exported invoice got in the month's billing."""
+    chain = BillingChain(spark, tables_dir, cfg)
+    exceptions = stash(chain.budget_exceptions.select("internal_id").distinct(), "excepted-invoices")
+    return invoices.invoice_outcomes(invoice_export_typed(spark, tables_dir), chain.eligible_shared, exceptions, cfg)
+
+
+def billing_deadlines(spark: SparkSession, tables_dir: str,
+                      cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The first and last run date that can bill each invoice, or what rules all out."""
+    return invoices.billing_deadlines(invoice_export_typed(spark, tables_dir), cfg)
+
+
+def double_billed_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices that bill the same service as another invoice."""
+    return invoices.double_billed_invoices(invoice_export_typed(spark, tables_dir))
+
+
+def current_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest exported row of every invoice, from the export read as a stream.
+
+    The table is kept under the runs' output root, one per state of the export's
+    files; a stopped query goes on from where it was.
+    """
+    state = input_fingerprint(spark, tables_dir, ["invoice_export"])
+    table = f"{runs_root(spark, tables_dir)}/current_invoices/{state}"
+    # As a pattern the path may also name a single file.
+    keep_current(spark, table_path(tables_dir, "invoice_export") + "*", table).awaitTermination()
+    fold(spark, table)
+    return read_current(spark, table)
+
+
 # Strict semantics ------------------------------------------------------------
 
 def eligible_invoices_strict(spark: SparkSession, tables_dir: str,
@@ -219,6 +257,7 @@ def eligible_invoices_strict(spark: SparkSession, tables_dir: str,
     ``eligible_rejections`` of this ``as_of`` under the runs' output root.
     """
     chain = BillingChain(spark, tables_dir, cfg)
+    take_back(spark, runs_root(spark, tables_dir), "prepare", cfg, STRICT)
     write_month(chain.eligible_rejections, runs_root(spark, tables_dir),
                 "eligible_rejections", cfg.as_of)
     return chain.eligible_strict
@@ -257,6 +296,7 @@ def consolidation_members_strict(spark: SparkSession, tables_dir: str,
     """
     chain = BillingChain(spark, tables_dir, cfg)
     members = stash(chain.members_strict, "members-strict")
+    take_back(spark, runs_root(spark, tables_dir), "validate", cfg, STRICT)
     write_month(members, runs_root(spark, tables_dir), "consolidation_members_strict", cfg.as_of)
     write_month(strict.consolidation_totals_strict(members), runs_root(spark, tables_dir),
                 "consolidation_totals_strict", cfg.as_of)
@@ -281,6 +321,25 @@ def submission_strict(spark: SparkSession, tables_dir: str,
     return BillingChain(spark, tables_dir, cfg).submission_strict
 
 
+def po_line_commitments(spark: SparkSession, tables_dir: str,
+                        cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """What the approved invoices of all sites draw from each PO line together."""
+    return strict.po_line_commitments(BillingChain(spark, tables_dir, cfg).site_balances_strict)
+
+
+def po_validation_strict(spark: SparkSession, tables_dir: str,
+                         cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The strict validate run (after prepare, if out of date); returns the budget gate."""
+    return runs.run_through(spark, tables_dir, runs_root(spark, tables_dir), "validate", cfg,
+                            strict_runs.STEPS, STRICT)
+
+
+def monthly_billing_run_strict(spark: SparkSession, tables_dir: str,
+                               cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """All four runs under the strict rules, those out of date redone; returns the upload table."""
+    return strict_runs.monthly_billing_run(spark, tables_dir, runs_root(spark, tables_dir), cfg)
+
+
 # Monthly runs ---------------------------------------------------------------
 
 def monthly_prepare(spark: SparkSession, tables_dir: str,
