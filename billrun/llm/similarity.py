@@ -10,9 +10,10 @@ of their hashed shingles, whose bit counts bound the overlap from above. Pairs
 that pass are tiled, one document against several others, and their sorted
 shingles are intersected exactly.
 
-A group of copies is never compared pair by pair: each document is first
-compared with one that it shares many lists with, a few times over, and only
-pairs that are still in different components afterwards are compared at all.
+A group of copies is never compared pair by pair. Each document is first
+compared with one that it shares many lists with, a few times over, then with
+the one whose bitmap is closest among those of other components, until this joins
+no more components. Only pairs that are still open then are compared one by one.
 """
 
 from __future__ import annotations
@@ -36,8 +37,10 @@ THRESHOLD = Fraction(4, 5)
 #: shingles depends on it and on the next: any order finds every link.
 COMMON_IN_PARTITION = 2
 MAX_COMMON = 500_000
-#: Times that each document is compared with one other before all pairs still open are.
+#: Times that each document is compared with one it shares many lists with, before bitmaps are.
 STAR_ROUNDS = 2
+#: Shingle hashes that a task holds at once to count repeats.
+COUNTED_AT_ONCE = 1_500_000
 #: Parts that a tile's documents may be dealt to, each with a copy of the one they are compared with.
 TILE_PARTS = 64
 #: Documents of a list that are compared at once; longer lists are cut into tiles, and each tile meets each.
@@ -82,7 +85,7 @@ def common_shingles(documents: DataFrame, k: int) -> np.ndarray:
         for _, sets in _sets(batches, k):
             seen += sets
             held += sum(map(len, sets))
-            if held > 4_000_000:
+            if held > COUNTED_AT_ONCE:
                 yield tally(seen)
                 seen, held = [], 0
         if seen:
@@ -204,8 +207,8 @@ def _verify(pairs: DataFrame, signatures: DataFrame, documents: DataFrame, k: in
         left = np.zeros(0, dtype=np.uint64)
         for batch in batches:
             links = []
-            for a, role, node, shingles in zip(*(c.to_pylist() for c in batch.columns)):
-                found = np.frombuffer(shingles, dtype=np.uint64)
+            for a, role, node, shingles in zip(*(c.to_pylist() for c in batch.columns[:3]), batch.column("shingles")):
+                found = np.frombuffer(shingles.as_buffer(), dtype=np.uint64)  # in place, not copied
                 if role == 0:
                     left = found
                 elif _linked(left, found, threshold):
@@ -230,7 +233,8 @@ def _partners(lists: DataFrame, turn: int) -> DataFrame:
 
     Each list offers two of its components, others in each turn.
     """
-    offer = F.struct(F.xxhash64("component", F.lit(turn)).alias("draw"), "component", "node")
+    offer = F.struct(F.xxhash64("component", F.lit(turn)).alias("draw"), "component",
+                     F.xxhash64("node", F.lit(turn)).alias("any"), "node")
     offers = lists.groupBy("key").agg(F.min(offer).alias("lo"), F.max(offer).alias("hi"))
     partner = F.when(F.col("lo.component") != F.col("component"), F.col("lo.node")).otherwise(F.col("hi.node"))
     return (lists.join(offers, "key").select("node", partner.alias("partner")).groupBy("node", "partner").count()
@@ -246,12 +250,16 @@ def _shorten(bitmap: bytes) -> bytes:
     return np.bitwise_xor.reduce(words.reshape(-1, 8 * _SHORT_WORDS), axis=0).tobytes()
 
 
-def _within_lists(lists: DataFrame, signatures: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs ``a, b`` of a list and of different components that sizes and short bitmaps allow to link."""
+def _within_lists(lists: DataFrame, signatures: DataFrame, threshold: Fraction, closest: bool) -> DataFrame:
+    """Pairs ``a, b`` of a list and of different components that sizes and short bitmaps allow to link.
+
+    With ``closest``, each node ``b`` comes only with the one node ``a`` of the tile whose bitmap
+    differs least, with that share as ``apart``, and with the list's ``key``: no more rows than were listed.
+    """
     num, den = threshold.numerator, threshold.denominator
     types = [("size", np.int64), ("rest", np.int64), ("node", np.int64), ("component", np.int64)]
 
-    def compare(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def compare(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         size, rest, node, component = (rows.column(name).to_numpy().astype(kind) for name, kind in types)
         side = rows.column("side").to_numpy()
         # Halves of a longer bitmap add up to the shorter one.
@@ -267,12 +275,24 @@ def _within_lists(lists: DataFrame, signatures: DataFrame, threshold: Fraction)
         i, j, total = i[fit], j[fit], total[fit]
         differ = np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1, dtype=np.int64)
         fit = den * (total - differ) >= num * (total + differ)
-        return np.minimum(node[i], node[j])[fit], np.maximum(node[i], node[j])[fit]
+        return node[i[fit]], node[j[fit]], differ[fit] / total[fit]
+
+    def nearest(rows: pa.Table) -> pa.RecordBatch:
+        i, j, apart = compare(rows)
+        a, b, apart = np.concatenate((j, i)), np.concatenate((i, j)), np.concatenate((apart, apart))
+        order = np.lexsort((apart, b))
+        order = order[np.diff(b[order], prepend=b[order[:1]] - 1) != 0]
+        key = np.full(len(order), rows.column("key")[0].as_py())
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (key, a[order], b[order], apart[order])],
+                                          names=["key", "a", "b", "apart"])
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches, ["key", "x", "y"]):
-            found = [compare(rows) for rows in group]
-            both = np.unique(np.concatenate([np.column_stack(f) for f in found]), axis=0)
+            if closest:
+                yield from map(nearest, group)
+                continue
+            found = [np.column_stack(compare(rows)[:2]) for rows in group]
+            both = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
 
     tiles = lists.groupBy("key").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("tiles"))
@@ -284,10 +304,30 @@ def _within_lists(lists: DataFrame, signatures: DataFrame, threshold: Fraction)
                       F.expr("CASE WHEN tile = other THEN 0 WHEN tile < other THEN 1 ELSE 2 END").alias("side"),
                       "size", "rest", "node", "component"))
     short = F.udf(_shorten, "binary", useArrow=False)
-    return (placed.join(stash(signatures.select("node", short("bitmap").alias("bitmap")), "short-bitmaps"), "node")
-            .repartition("key", "x", "y").sortWithinPartitions("key", "x", "y")
-            .select("key", "x", "y", "side", "size", "rest", "node", "component", "bitmap")
-            .mapInArrow(pairs, "a long, b long").distinct())
+    tiled = (placed.join(stash(signatures.select("node", short("bitmap").alias("bitmap")), "short-bitmaps"), "node")
+             .repartition("key", "x", "y").sortWithinPartitions("key", "x", "y")
+             .select("key", "x", "y", "side", "size", "rest", "node", "component", "bitmap"))
+    if closest:
+        return tiled.mapInArrow(pairs, "key long, a long, b long, apart double")
+    return tiled.mapInArrow(pairs, "a long, b long").distinct()
+
+
+def _join_closest(lists: DataFrame, links: DataFrame, signatures: DataFrame, documents: DataFrame, k: int,
+                  threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Compare each node with the closest one of another component until that joins no components.
+
+    Returns all links so far and the lists that may hold more. A list in which
+    bitmaps allow no link is not looked at again, so later turns are short.
+    """
+    while True:
+        offers = stash(_within_lists(lists, signatures, threshold, closest=True), "closest")
+        lists = lists.join(offers.select("key").distinct(), "key", "left_semi")
+        best = offers.groupBy("b").agg(F.min(F.struct("apart", "a")).alias("best")).select("best.a", "b")
+        joined = _verify(best, signatures, documents, k, threshold)
+        if joined.isEmpty():
+            return links, stash(lists, "open-lists")
+        links = links.unionByName(joined)
+        lists = _open_lists(lists.drop("component"), links)
 
 
 def near_duplicates(documents: DataFrame, k: int = SHINGLE_WORDS, threshold: Fraction = THRESHOLD) -> DataFrame:
@@ -321,7 +361,8 @@ def near_duplicates(documents: DataFrame, k: int = SHINGLE_WORDS, threshold: Fra
     links = spark.createDataFrame([], "a long, b long")
     for turn in range(STAR_ROUNDS):
         links = links.unionByName(_verify(_partners(_open_lists(met, links), turn), signatures, documents, k, threshold))
-    pairs = _within_lists(_open_lists(met, links), signatures, threshold)
+    links, lists = _join_closest(_open_lists(met, links), links, signatures, documents, k, threshold)
+    pairs = _within_lists(lists, signatures, threshold, closest=False)
     found = connected_components(links.unionByName(_verify(pairs, signatures, documents, k, threshold)))
 
     by_node = sized.drop("bitmap").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
