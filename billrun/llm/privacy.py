@@ -118,7 +118,7 @@ def disclosing_terms(documents: DataFrame, identifiers: DataFrame) -> DataFrame:
 def find_private_spans(documents: DataFrame) -> DataFrame:
     """Identifiers and disclosing terms of every text: ``doc_id, kind, start, end``.
 
-    Null and empty texts have none. Document ids are unique.
+    Null and empty texts have none. A repeated row has the spans of one.
     """
     identifiers = stash(find_identifiers(documents), "identifiers")
     terms = stash(disclosing_terms(documents, identifiers).select("term").distinct(), "disclosing-terms")
@@ -150,18 +150,20 @@ def private_spans_by_document(documents: DataFrame) -> DataFrame:
 def sanitise(documents: DataFrame) -> DataFrame:
     """Documents with identifiers generalised to their kind, such as ``<email>``, and disclosing terms removed.
 
-    Where spans overlap, each further one replaces only what is left of it. Other columns stay.
+    Where spans overlap, each further one replaces only what is left of it. Other
+    columns stay, whatever their names. Null texts stay null; a repeated row is masked like a single one.
     """
+    edits_of = max(documents.columns, key=len) + "_edits"  # a name that no column has
     order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "kind")
     covered = F.coalesce(F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     mask = F.when(F.col("kind") == TERM, "").otherwise(F.concat(F.lit("<"), "kind", F.lit(">")))
     edits = (find_private_spans(documents).withColumn("covered", covered).where("end > covered")
              .select("doc_id", F.struct("covered", F.greatest("start", "covered").alias("start"), "end",
                                         mask.alias("mask")).alias("edit"))
-             .groupBy("doc_id").agg(F.array_sort(F.collect_list("edit")).alias("_edits")))
-    parts = F.transform("_edits", lambda e: F.concat(
+             .groupBy("doc_id").agg(F.array_sort(F.collect_list("edit")).alias(edits_of)))
+    parts = F.transform(edits_of, lambda e: F.concat(
         F.substring(F.col("text"), e["covered"].cast("int") + 1, (e["start"] - e["covered"]).cast("int")), e["mask"]))
-    rest = F.substring(F.col("text"), F.element_at("_edits", -1)["end"].cast("int") + 1, F.length("text"))
-    text = F.when(F.col("_edits").isNull(), F.col("text")).otherwise(F.concat(F.array_join(parts, ""), rest))
+    rest = F.substring(F.col("text"), F.element_at(edits_of, -1)["end"].cast("int") + 1, F.length("text"))
+    text = F.when(F.col(edits_of).isNull(), F.col("text")).otherwise(F.concat(F.array_join(parts, ""), rest))
     return (documents.join(stash(edits, "edits"), "doc_id", "left").withColumn("text", text)
             .select(*documents.columns))

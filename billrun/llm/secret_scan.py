@@ -73,7 +73,7 @@ def findings_by_document(documents: DataFrame, ledger: DataFrame) -> DataFrame:
 def scan_secrets(documents: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     """Secrets in every whole text, reading each new content once; see :func:`findings_by_document`.
 
-    A null text is empty and has none. Positions are code points, end exclusive.
+    A null text is empty and has none; a repeated row gets the result of one. Positions are code points, end exclusive.
     """
     new = stash(scan_new_blobs(documents, ledger), "ledger")
     return findings_by_document(documents, new if ledger is None else ledger.unionByName(new))

@@ -24,7 +24,8 @@ def find_spans(texts: DataFrame, key: str, patterns: dict[str, str | Column], co
 
     Returns ``key, kind, start, end, found`` (code points, end exclusive), one
     row per match. With ``context``, ``before`` and ``after`` hold up to so many
-    characters around it, as far as the neighbouring matches of its kind. Keys are unique.
+    characters around it, as far as the neighbouring matches of its kind. A row given several times has the
+    matches of one; rows with one key and different texts are not supported.
     """
     tried = F.array(*(F.struct(F.lit(kind).alias("kind"), marked(F.col("text"), pattern).alias("marked"))
                       for kind, pattern in patterns.items()))
@@ -39,7 +40,7 @@ def find_spans(texts: DataFrame, key: str, patterns: dict[str, str | Column], co
     hits = (texts.select(key, F.explode(tried).alias("try")).select(key, "try.*")
             .where(F.instr("marked", _OPEN) > 0)
             .select(key, "kind", F.posexplode(F.transform(parts, part)).alias("at", "part"))
-            .select(key, "kind", "at", "part.*"))
+            .select(key, "kind", "at", "part.*").dropDuplicates([key, "kind", "at"]))
     order = Window.partitionBy(key, "kind").orderBy("at")
     start = F.coalesce(F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     around = [F.lag("tail").over(order).alias("before"), F.lead("head").over(order).alias("after")] if context else []
