@@ -13,7 +13,7 @@ shingles are intersected exactly.
 A group of copies is never compared pair by pair. Each document is first
 compared with one that it shares many lists with, a few times over, then with
 the one whose bitmap is closest among those of other components, until this joins
-no more components. Only pairs that are still open then are compared one by one.
+hardly any more. Only pairs that are still open then are compared one by one.
 """
 
 from __future__ import annotations
@@ -38,9 +38,11 @@ THRESHOLD = Fraction(4, 5)
 COMMON_IN_PARTITION = 2
 MAX_COMMON = 500_000
 #: Times that each document is compared with one it shares many lists with, before bitmaps are.
-STAR_ROUNDS = 2
+STAR_ROUNDS = 1
+#: Part of the closest pairs that must link for another turn; below it, all pairs still open are compared.
+JOINING_SHARE = 0.05
 #: Shingle hashes that a task holds at once to count repeats.
-COUNTED_AT_ONCE = 1_500_000
+COUNTED_AT_ONCE = 700_000
 #: Parts that a tile's documents may be dealt to, each with a copy of the one they are compared with.
 TILE_PARTS = 64
 #: Documents of a list that are compared at once; longer lists are cut into tiles, and each tile meets each.
@@ -250,7 +252,7 @@ def _shorten(bitmap: bytes) -> bytes:
     return np.bitwise_xor.reduce(words.reshape(-1, 8 * _SHORT_WORDS), axis=0).tobytes()
 
 
-def _within_lists(lists: DataFrame, signatures: DataFrame, threshold: Fraction, closest: bool) -> DataFrame:
+def _within_lists(lists: DataFrame, short_bitmaps: DataFrame, threshold: Fraction, closest: bool) -> DataFrame:
     """Pairs ``a, b`` of a list and of different components that sizes and short bitmaps allow to link.
 
     With ``closest``, each node ``b`` comes only with the one node ``a`` of the tile whose bitmap
@@ -277,19 +279,18 @@ def _within_lists(lists: DataFrame, signatures: DataFrame, threshold: Fraction,
         fit = den * (total - differ) >= num * (total + differ)
         return node[i[fit]], node[j[fit]], differ[fit] / total[fit]
 
-    def nearest(rows: pa.Table) -> pa.RecordBatch:
+    def nearest(rows: pa.Table) -> tuple[np.ndarray, ...]:
         i, j, apart = compare(rows)
         a, b, apart = np.concatenate((j, i)), np.concatenate((i, j)), np.concatenate((apart, apart))
         order = np.lexsort((apart, b))
         order = order[np.diff(b[order], prepend=b[order[:1]] - 1) != 0]
-        key = np.full(len(order), rows.column("key")[0].as_py())
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in (key, a[order], b[order], apart[order])],
-                                          names=["key", "a", "b", "apart"])
+        return np.full(len(order), rows.column("key")[0].as_py()), a[order], b[order], apart[order]
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches, ["key", "x", "y"]):
             if closest:
-                yield from map(nearest, group)
+                columns = [np.concatenate(c) for c in zip(*map(nearest, group))]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "a", "b", "apart"])
                 continue
             found = [np.column_stack(compare(rows)[:2]) for rows in group]
             both = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
@@ -303,8 +304,7 @@ def _within_lists(lists: DataFrame, signatures: DataFrame, threshold: Fraction,
               .select("key", F.least("tile", "other").alias("x"), F.greatest("tile", "other").alias("y"),
                       F.expr("CASE WHEN tile = other THEN 0 WHEN tile < other THEN 1 ELSE 2 END").alias("side"),
                       "size", "rest", "node", "component"))
-    short = F.udf(_shorten, "binary", useArrow=False)
-    tiled = (placed.join(stash(signatures.select("node", short("bitmap").alias("bitmap")), "short-bitmaps"), "node")
+    tiled = (placed.join(short_bitmaps, "node")
              .repartition("key", "x", "y").sortWithinPartitions("key", "x", "y")
              .select("key", "x", "y", "side", "size", "rest", "node", "component", "bitmap"))
     if closest:
@@ -312,22 +312,22 @@ def _within_lists(lists: DataFrame, signatures: DataFrame, threshold: Fraction,
     return tiled.mapInArrow(pairs, "a long, b long").distinct()
 
 
-def _join_closest(lists: DataFrame, links: DataFrame, signatures: DataFrame, documents: DataFrame, k: int,
-                  threshold: Fraction) -> tuple[DataFrame, DataFrame]:
-    """Compare each node with the closest one of another component until that joins no components.
+def _join_closest(lists: DataFrame, links: DataFrame, short_bitmaps: DataFrame, signatures: DataFrame,
+                  documents: DataFrame, k: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Compare each node with the closest one of another component until that joins few components.
 
     Returns all links so far and the lists that may hold more. A list in which
     bitmaps allow no link is not looked at again, so later turns are short.
     """
     while True:
-        offers = stash(_within_lists(lists, signatures, threshold, closest=True), "closest")
+        offers = stash(_within_lists(lists, short_bitmaps, threshold, closest=True), "closest")
         lists = lists.join(offers.select("key").distinct(), "key", "left_semi")
         best = offers.groupBy("b").agg(F.min(F.struct("apart", "a")).alias("best")).select("best.a", "b")
         joined = _verify(best, signatures, documents, k, threshold)
-        if joined.isEmpty():
-            return links, stash(lists, "open-lists")
         links = links.unionByName(joined)
         lists = _open_lists(lists.drop("component"), links)
+        if joined.count() <= JOINING_SHARE * best.count():
+            return links, lists
 
 
 def near_duplicates(documents: DataFrame, k: int = SHINGLE_WORDS, threshold: Fraction = THRESHOLD) -> DataFrame:
@@ -361,8 +361,10 @@ def near_duplicates(documents: DataFrame, k: int = SHINGLE_WORDS, threshold: Fra
     links = spark.createDataFrame([], "a long, b long")
     for turn in range(STAR_ROUNDS):
         links = links.unionByName(_verify(_partners(_open_lists(met, links), turn), signatures, documents, k, threshold))
-    links, lists = _join_closest(_open_lists(met, links), links, signatures, documents, k, threshold)
-    pairs = _within_lists(lists, signatures, threshold, closest=False)
+    short = F.udf(_shorten, "binary", useArrow=False)
+    short_bitmaps = stash(signatures.select("node", short("bitmap").alias("bitmap")), "short-bitmaps")
+    links, lists = _join_closest(_open_lists(met, links), links, short_bitmaps, signatures, documents, k, threshold)
+    pairs = _within_lists(lists, short_bitmaps, threshold, closest=False)
     found = connected_components(links.unionByName(_verify(pairs, signatures, documents, k, threshold)))
 
     by_node = sized.drop("bitmap").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
