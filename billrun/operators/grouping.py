@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, NumericType, TimestampNTZType, TimestampType
 
 from billrun.functions.money import MONEY
 
@@ -57,12 +56,13 @@ def merge_groups(
     amount_columns: Sequence[str] = (),
     common_columns: Sequence[str] = (),
     sum_amounts: bool = False,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Collapse each group of ``keys`` to one row, deciding column by column.
 
     Text columns join their distinct values, ``common_columns`` (timestamps)
     keep a shared value, and amounts follow :func:`merged_amount` or, with
-    ``sum_amounts``, :func:`summed_amount`. One native aggregation with
+    ``sum_amounts``, :func:`summed_amount`; ``extra`` are further aggregates. One native aggregation with
     partial aggregation per map task; no Python runs per group.
     """
     amount = summed_amount if sum_amounts else merged_amount
@@ -76,7 +76,7 @@ def merge_groups(
             aggs.append(merged_common(c).alias(c))
         elif c in text_columns:
             aggs.append(merged_text(c).alias(c))
-    return df.groupBy(*keys).agg(*aggs)
+    return df.groupBy(*keys).agg(*aggs, *extra)
 
 
 def keep_first_value(key: str, order_col: str, value_col: str) -> Column:
@@ -87,10 +87,3 @@ def keep_first_value(key: str, order_col: str, value_col: str) -> Column:
     """
     return F.min(F.struct(F.col(order_col).alias("o"), F.col(value_col).alias("v")))["v"]
 
-
-def is_numeric(dtype) -> bool:
-    return isinstance(dtype, (NumericType, DecimalType))
-
-
-def is_timestamp(dtype) -> bool:
-    return isinstance(dtype, (TimestampType, TimestampNTZType))

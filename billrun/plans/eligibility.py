@@ -90,27 +90,28 @@ def scoped_invoices(typed: DataFrame, cfg: BillingConfig,
             .select(F.explode("_as_of").alias("as_of"), *typed.columns))
 
 
-def site_lookup(site_master: DataFrame) -> DataFrame:
-    return site_master.select(F.col("site_code"), F.col("site_type"))
+def site_lookup(site_master: DataFrame, colocation: DataFrame) -> DataFrame:
+    """Each row of the site list with each co-located partner of its site, or none.
 
-
-def partner_lookup(colocation: DataFrame) -> DataFrame:
-    return colocation.select(F.col("site").alias("_co_site"), F.col("colocated").alias("_co_partner"))
+    The code is returned as a computed value: Spark then shuffles this small
+    table once more for the next join, and only between two shuffles does it split a hot key.
+    """
+    partners = colocation.select(F.col("site").alias("site_code"), F.col("colocated").alias("_co_partner"))
+    return (site_master.select("site_code", "site_type").join(partners, "site_code", "left")
+            .withColumn("site_code", F.concat("site_code", F.lit(""))))
 
 
 def attach_sites(scoped: DataFrame, site_master: DataFrame, colocation: DataFrame) -> DataFrame:
-    """Inner join to the site list, then the co-located partner (one hop).
+    """Keep invoices of listed sites, with the site's type and its co-located partner (one hop).
 
     A site listed n times in either lookup yields n rows, as in the original
-    job. Both lookups are dimension tables: the planner broadcasts them when
-    their measured size is under the broadcast threshold and otherwise uses a
-    sort-merge join, where adaptive execution splits a skewed site.
+    job. The two lookups are small and joined first, so invoices are joined once:
+    by broadcast if the measured size allows, else by a sort-merge join in which
+    adaptive execution splits a site that holds very many invoices.
     """
     extra = ["as_of"] if "as_of" in scoped.columns else []
-    sites = scoped.join(site_lookup(site_master),
-                        scoped["location_number"] == F.col("site_code"), "inner")
-    partners = sites.join(partner_lookup(colocation),
-                          sites["location_number"] == F.col("_co_site"), "left")
+    sites = site_lookup(site_master, colocation)
+    partners = scoped.join(sites, scoped["location_number"] == sites["site_code"])
     return partners.select(
         *extra,
         "internal_id", "document_number", "invoice_date", "contract_start", "contract_end",

@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from billrun.config import DEFAULT_CONFIG, BillingConfig
 from billrun.functions import MONEY, format_us_date, matches_keyword, site_key, site_po_label
-from billrun.operators import dense_sequence, merge_groups
+from billrun.operators import dense_sequence, merge_groups, merged_text
 
 MERGED_COLUMNS = (
     "site_po", "internal_id", "document_number", "invoice_date", "contract_start",
@@ -35,14 +35,24 @@ def clean_consolidated_numbers(consolidated: DataFrame) -> DataFrame:
 
 
 def label_and_merge(invoices: DataFrame, consolidated: DataFrame, sum_amounts: bool = False) -> DataFrame:
-    """Attach consolidated numbers by ``SITE - PO`` label and merge each label's rows."""
-    labelled = invoices.withColumn("site_po", site_po_label("site", "po"))
-    with_numbers = (labelled.join(clean_consolidated_numbers(consolidated), "site_po", "left")
-                    .where(F.col("site_po").isNotNull())
-                    .select(*MERGED_COLUMNS))
-    merged = merge_groups(with_numbers, ["site_po"], MERGED_TEXT, MERGED_AMOUNTS, MERGED_DATES,
-                          sum_amounts=sum_amounts)
-    return merged.select(*MERGED_COLUMNS)
+    """Merge the rows of each ``SITE - PO`` label and attach the label's consolidated numbers.
+
+    Rows are reduced per label before any join, on the map side as far as
+    possible, so a label with very many invoices never fills one task. A label
+    filed under n numbers counts its rows n times where amounts are added, as
+    joining first would.
+    """
+    labelled = (invoices.withColumn("site_po", site_po_label("site", "po")).where(F.col("site_po").isNotNull())
+                .select(*(c for c in MERGED_COLUMNS if c != "consolidated_number")))
+    added = [F.lit(sum_amounts).alias(f"_{c}_added") if sum_amounts else
+             F.coalesce(F.min(c) != F.max(c), F.lit(False)).alias(f"_{c}_added") for c in MERGED_AMOUNTS]
+    merged = merge_groups(labelled, ["site_po"], MERGED_TEXT, MERGED_AMOUNTS, MERGED_DATES, sum_amounts=sum_amounts,
+                          extra=added)
+    numbers = clean_consolidated_numbers(consolidated).groupBy("site_po").agg(
+        merged_text("consolidated_number").alias("consolidated_number"), F.count("*").alias("_numbers"))
+    times = {c: F.when(F.col(f"_{c}_added") & (F.col("_numbers") > 1), F.col(c) * F.col("_numbers"))
+             .otherwise(F.col(c)).cast(MONEY) for c in MERGED_AMOUNTS}
+    return merged.join(numbers, "site_po", "left").withColumns(times).select(*MERGED_COLUMNS)
 
 
 def unexcepted_invoices(eligible: DataFrame, exceptions: DataFrame) -> DataFrame:
