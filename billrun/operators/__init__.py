@@ -8,7 +8,7 @@ from billrun.operators.grouping import (
     merged_text,
     summed_amount,
 )
-from billrun.operators.numbering import dense_sequence
+from billrun.operators.numbering import dense_sequence, row_index
 from billrun.operators.sets import set_alignment, sets_equal
 
 __all__ = [
@@ -18,6 +18,7 @@ __all__ = [
     "merged_amount",
     "merged_common",
     "merged_text",
+    "row_index",
     "set_alignment",
     "sets_equal",
     "summed_amount",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billrun.config import BACKFILL_MONTHS, DEFAULT_CONFIG, BillingConfig
-from billrun.plans import budget, eligibility, invoices, reconciliation, runs, strict, strict_runs, workbooks
+from billrun.plans import budget, eligibility, invoices, outgoing, reconciliation, runs, strict, strict_runs, workbooks
 from billrun.plans import submission as submission_plan
 from billrun.plans.chain import BillingChain
 from billrun.plans.run_log import STRICT, input_fingerprint, take_back
@@ -387,3 +387,9 @@ def workbook_export(spark: SparkSession, tables_dir: str,
     folder = f"{runs_root(spark, tables_dir)}/workbooks/as_of={cfg.as_of.isoformat()}"
     return workbooks.report_workbooks(spark, tables_dir, folder,
                                       BillingChain(spark, tables_dir, cfg))
+
+
+def outgoing_files(spark: SparkSession, tables_dir: str,
+                   cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Deliver the month as workbooks and CSV files; describe their columns as read back."""
+    return outgoing.deliver_month(spark, runs_root(spark, tables_dir), BillingChain(spark, tables_dir, cfg))

@@ -167,7 +167,8 @@ def read_csv_files(spark: SparkSession, folder: str, schema: StructType, header_
 
 def read_csv_table(spark: SparkSession, path: str | list[str], schema: StructType,
                    header_map: dict[str, str] | None = None, multi_line: bool = False,
-                   null_tokens: tuple[str, ...] = (), with_file: bool = False) -> DataFrame:
+                   null_tokens: tuple[str, ...] = (), with_file: bool = False,
+                   check_headers: bool = True) -> DataFrame:
     """Read a CSV export with a header into ``schema``, matching columns by name.
 
     Every column is read as text, renamed through ``header_map`` (header text
@@ -176,11 +177,12 @@ def read_csv_table(spark: SparkSession, path: str | list[str], schema: StructTyp
     ``null_tokens`` become null. The files of one folder must share one header:
     a file whose columns stand in another order fails the job; :func:`read_csv_files` takes any. ``multi_line``
     allows quoted line breaks but stops Spark from splitting a file, so it is off by default. ``with_file`` adds
-    ``source_file``, the name of each row's file.
+    ``source_file``, the name of each row's file. A column without a header is called ``_c`` and its 0-based place,
+    and needs ``check_headers`` off.
     """
     raw = (spark.read.option("header", True).option("escape", '"')
            .option("multiLine", multi_line).option("inferSchema", False)
-           .option("enforceSchema", False).option("nullValue", _NO_VALUE)
+           .option("enforceSchema", not check_headers).option("nullValue", _NO_VALUE)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("timestampFormat", TIMESTAMP_TEXT).csv(path))
     renamed = raw.withColumnsRenamed(header_map or {})
