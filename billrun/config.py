@@ -60,3 +60,6 @@ DEFAULT_CONFIG = BillingConfig()
 
 # Run dates of the default three-month backfill (June to August 2026 runs).
 BACKFILL_MONTHS = (dt.date(2026, 6, 10), dt.date(2026, 7, 10), dt.date(2026, 8, 10))
+
+# Run dates of the default catch-up billing: the backfill's, and a second August run.
+CATCH_UP_RUNS = (*BACKFILL_MONTHS, dt.date(2026, 8, 28))

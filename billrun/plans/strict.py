@@ -14,6 +14,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,13 +39,15 @@ def _single_listed(df: DataFrame, key: str) -> DataFrame:
 
 
 def strict_scope(raw_export: DataFrame, site_master: DataFrame, colocation: DataFrame,
-                 cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+                 cfg: BillingConfig = DEFAULT_CONFIG, months: Sequence[dt.date] | None = None) -> DataFrame:
     """Scoped export rows (whole-token parent) with how often their site is listed.
 
+    With ``months``, rows carry ``as_of`` and appear once per run date they qualify for.
+
     ``_sm_rows`` and ``_co_rows`` count the rows of the site list and the
     co-location table holding the row's site code (0 when absent).
     """
-    scoped = eligibility.scoped_invoices(eligibility.typed_export(raw_export), cfg, strict=True)
+    scoped = eligibility.scoped_invoices(eligibility.typed_export(raw_export), cfg, months, strict=True)
     sm = _single_listed(site_master, "site_code").withColumnRenamed("_rows", "_sm_rows")
     co = (_single_listed(colocation, "site").withColumnRenamed("site", "_co_key")
           .withColumnRenamed("_rows", "_co_rows"))

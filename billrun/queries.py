@@ -14,8 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billrun.config import BACKFILL_MONTHS, DEFAULT_CONFIG, BillingConfig
-from billrun.plans import budget, eligibility, invoices, outgoing, reconciliation, runs, strict, strict_runs, workbooks
+from billrun.config import BACKFILL_MONTHS, CATCH_UP_RUNS, DEFAULT_CONFIG, BillingConfig
+from billrun.plans import (
+    budget, eligibility, invoices, outgoing, reconciliation, recovery, runs, strict, strict_runs, workbooks,
+)
 from billrun.plans import submission as submission_plan
 from billrun.plans.chain import BillingChain
 from billrun.plans.run_log import STRICT, input_fingerprint, take_back
@@ -340,6 +342,46 @@ def monthly_billing_run_strict(spark: SparkSession, tables_dir: str,
     return strict_runs.monthly_billing_run(spark, tables_dir, runs_root(spark, tables_dir), cfg)
 
 
+# Invoices left over -----------------------------------------------------------
+
+def alternative_po_lines(spark: SparkSession, tables_dir: str,
+                         cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Other PO lines with enough money for the sites and POs that the strict gate refused."""
+    chain = BillingChain(spark, tables_dir, cfg)
+    eligible = chain.eligible_strict_shared
+    totals = strict.site_totals_strict(eligible, chain.tables.colocation)
+    balances = stash(strict.site_balances_strict(totals, chain.po_lines, cfg), "balances-strict")
+    return recovery.alternative_po_lines(strict.budget_gate_strict(eligible, balances), chain.po_lines,
+                                         strict.po_line_commitments(balances), cfg)
+
+
+def catch_up_billing(spark: SparkSession, tables_dir: str, run_dates: tuple[dt.date, ...] = CATCH_UP_RUNS,
+                     cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Budget decisions of several runs, each on what earlier ones left; writes the approved invoices of each."""
+    chain = BillingChain(spark, tables_dir, cfg)
+    t = chain.tables
+    return recovery.catch_up_billing(t.invoice_export, t.site_master, t.colocation, chain.po_lines, run_dates,
+                                     runs_root(spark, tables_dir), cfg)
+
+
+def undelivered_invoices(spark: SparkSession, tables_dir: str,
+                         cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Source invoices of submitted numbers that the portal lacks.
+
+    The upload rows of those that did not arrive in any form are written as
+    ``next_upload`` for this ``as_of`` under the runs' output root.
+    """
+    chain = BillingChain(spark, tables_dir, cfg)
+    exceptions = stash(chain.budget_exceptions.select("internal_id").distinct(), "excepted-invoices")
+    merged = stash(submission_plan.merged_invoices(chain.eligible_shared, exceptions, chain.tables.consolidated_numbers),
+                   "merged")
+    lost = stash(recovery.undelivered_invoices(merged, chain.eligible_shared, exceptions, chain.tables.portal_invoices,
+                                               cfg), "undelivered")
+    upload = submission_plan.submission(merged, None, chain.po_lines, cfg)
+    write_month(recovery.next_upload(upload, lost), runs_root(spark, tables_dir), "next_upload", cfg.as_of)
+    return lost
+
+
 # Monthly runs ---------------------------------------------------------------
 
 def monthly_prepare(spark: SparkSession, tables_dir: str,
