@@ -22,45 +22,49 @@ from billrun.llm.words import Words, slices, split_words
 WINDOW = 13
 #: A hit word in this many words makes a document contaminated.
 MIN_SHARE = 20
-#: Benchmark text that one broadcast hash set may be built from; larger benchmarks are scanned in blocks.
-BLOCK_BYTES = 64_000_000
+#: Characters of benchmark text that one broadcast hash set is built from; larger benchmarks are scanned in blocks.
+BLOCK_CHARACTERS = 16_000_000
 
-_SCHEMA = "doc_id long, n_words long, hits binary, items array<string>"
+_SCHEMA = "doc_id long, content string, n_words long, hits binary, items array<string>"
 _BITS = 22
 
 
 class WindowSet:
-    """Hash set of the windows of benchmark items, with the words to verify a hit."""
+    """Hash set of the windows of benchmark items, with the items' words to verify a hit.
+
+    Windows are kept as arrays: hash, place and item, sorted by hash.
+    """
 
     def __init__(self, item_ids: list[str], texts: list[str | None], window: int = WINDOW):
-        self.window = window
         self.item_ids = item_ids
-        words = split_words(pa.array(texts, pa.string()), alphanumeric=True)
-        self.by_length: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = {}
-        self.phrases: list[bytes] = []
-        found: dict[int, list[tuple[int, int, int]]] = {}
-        known: dict[bytes, int] = {}
-        grams: dict[int, np.ndarray] = {}
-        for item in range(len(item_ids)):
-            lo, hi = int(words.first[item]), int(words.first[item + 1])
-            k = min(window, hi - lo)
-            if not k:
-                continue
-            hashes = grams.setdefault(k, words.shingles(k))
-            for at in range(lo, hi - k + 1):
-                phrase = known.setdefault(words.phrase(at, at + k), len(known))
-                found.setdefault(k, []).append((int(hashes[at]), phrase, item))
-        self.phrases = list(known)
-        for k, rows in found.items():
-            rows = sorted(set(rows))
-            hashes = np.array([r[0] for r in rows], dtype=np.uint64)
+        self.words = split_words(pa.array(texts, pa.string()), alphanumeric=True)
+        self.by_length: dict[int, tuple[np.ndarray, ...]] = {}
+        first = self.words.first
+        lengths = np.minimum(np.diff(first), window)
+        for k in map(int, np.unique(lengths[lengths > 0])):
+            items = np.flatnonzero(lengths == k)
+            n = first[items + 1] - first[items] - k + 1
+            at = np.arange(n.sum()) + np.repeat(first[items] - np.cumsum(n) + n, n)
+            hashes, item = self.words.shingles(k)[at], np.repeat(items, n)
+            order = np.lexsort((item, hashes))
+            hashes, at, item = hashes[order], at[order], item[order]
+            # Rows that repeat the words of the row before; within an item they are left out.
+            same = np.zeros(len(at), dtype=bool)
+            for row in np.flatnonzero(hashes[1:] == hashes[:-1]) + 1:
+                same[row] = self._phrase(at[row], k) == self._phrase(at[row - 1], k)
+            kept = np.ones(len(at), dtype=bool)
+            kept[1:] = ~same[1:] | (item[1:] != item[:-1])
             bitmap = np.zeros(1 << _BITS, dtype=bool)
             bitmap[hashes >> np.uint64(64 - _BITS)] = True
-            self.by_length[k] = (bitmap, hashes, np.array([r[1] for r in rows]), np.array([r[2] for r in rows]))
+            self.by_length[k] = (bitmap, hashes[kept], at[kept].astype(np.int32), item[kept].astype(np.int32), same[kept])
+        self.words.hashes = self.words.hashes[:0]
+
+    def _phrase(self, at: int, k: int) -> bytes:
+        return self.words.phrase(at, at + k)
 
     def scan(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
         """(text, first word, words, item) of every verified window, in text order per length."""
-        for k, (bitmap, hashes, phrases, items) in self.by_length.items():
+        for k, (bitmap, hashes, places, items, same) in self.by_length.items():
             grams = words.shingles(k)
             at = np.flatnonzero(bitmap[grams >> np.uint64(64 - _BITS)])
             lo = np.searchsorted(hashes, grams[at], side="left")
@@ -68,19 +72,21 @@ class WindowSet:
             text = np.searchsorted(words.first, at, side="right") - 1
             real = (hi > lo) & (at + k <= words.first[text + 1])
             for p, t, a, b in zip(at[real], text[real], lo[real], hi[real]):
-                phrase = words.phrase(p, p + k)
+                phrase, equal = words.phrase(p, p + k), False
                 for row in range(a, b):
-                    if self.phrases[phrases[row]] == phrase:
+                    if row == a or not same[row]:
+                        equal = self._phrase(places[row], k) == phrase
+                    if equal:
                         yield int(t), int(p), k, int(items[row])
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[tuple[list[str], list[str | None]]]:
-    """The benchmark's items, at most ``BLOCK_BYTES`` of text at a time (a longer item comes alone)."""
+    """The benchmark's items, at most ``BLOCK_CHARACTERS`` of text at a time (a longer item comes alone)."""
     ids, texts, size = [], [], 0
     for row in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
         if row[1] is None:
             continue
-        if ids and size + len(row[1]) > BLOCK_BYTES:
+        if ids and size + len(row[1]) > BLOCK_CHARACTERS:
             yield ids, texts
             ids, texts, size = [], [], 0
         ids.append(row[0])
@@ -98,7 +104,7 @@ def find_benchmark_words(documents: DataFrame, benchmark: DataFrame, window: int
     match nothing; a repeated document row gives a row each.
     """
     spark = documents.sparkSession
-    source = documents.select("doc_id", "text")
+    source = documents.select("doc_id", "text", F.sha2("text", 256).alias("content"))
     parts = []
     for ids, texts in _blocks(benchmark):
         shared = spark.sparkContext.broadcast(WindowSet(ids, texts, window))
@@ -113,20 +119,23 @@ def find_benchmark_words(documents: DataFrame, benchmark: DataFrame, window: int
                     items.setdefault(text, set()).add(item)
                 names = shared.value.item_ids
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").cast(pa.int64()),
+                    batch.column("doc_id").cast(pa.int64()), batch.column("content"),
                     pa.array(np.diff(words.first), pa.int64()),
                     pa.array([np.packbits(hit[words.first[t]:words.first[t + 1]]).tobytes() if t in items else None
                               for t in range(batch.num_rows)], pa.binary()),
                     pa.array([sorted(names[i] for i in items.get(t, ())) for t in range(batch.num_rows)],
                              pa.list_(pa.string())),
-                ], names=["doc_id", "n_words", "hits", "items"])
+                ], names=["doc_id", "content", "n_words", "hits", "items"])
 
         parts.append(source.mapInArrow(scan, _SCHEMA))
-    return parts[0] if len(parts) == 1 else _merge(parts)
+    return (parts[0] if len(parts) == 1 else _merge(parts)).drop("content")
 
 
 def _merge(parts: list[DataFrame]) -> DataFrame:
-    """One row per document from the scans of several benchmark blocks."""
+    """One row per document row from the scans of several benchmark blocks.
+
+    Equal rows have equal scans, so they are merged once and then repeated.
+    """
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
@@ -138,9 +147,13 @@ def _merge(parts: list[DataFrame]) -> DataFrame:
             out = bits if out is None else out | bits
         return None if out is None else out.tobytes()
 
-    merged = rows.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.collect_list("hits").alias("masks"),
-                                        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
-    return merged.select("doc_id", "n_words", F.udf(union_bits, "binary")("masks").alias("hits"), "items")
+    merged = rows.groupBy("doc_id", "content").agg(
+        F.max("n_words").alias("n_words"), F.collect_set("hits").alias("masks"),
+        F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"),
+        (F.count("*") / len(parts)).cast("int").alias("copies"))
+    return (merged.withColumn("hits", F.udf(union_bits, "binary")("masks"))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+            .select("doc_id", "content", "n_words", "hits", "items"))
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
