@@ -55,9 +55,10 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_counts.count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
-def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Credentials in every document, each distinct content scanned once."""
-    return secret_scan.scan_secrets(read_table(spark, tables_dir, "documents"))
+def document_secrets(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Credentials in every document, each distinct content scanned once; with ``ledger_dir``, once over all runs."""
+    documents = read_table(spark, tables_dir, "documents")
+    return secret_scan.scan_into_ledger(documents, ledger_dir) if ledger_dir else secret_scan.scan_secrets(documents)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ def findings_by_document(documents: DataFrame, ledger: DataFrame) -> DataFrame:
     Documents whose content the ledger lacks, or holds without findings, have none.
     """
     count = [F.count(F.when(F.col("kind") == kind, True)).alias(f"n_{kind}") for kind in KINDS]
-    listed = (ledger.where((F.col("rules") == RULES_VERSION) & (F.size("findings") > 0))
+    # Scans that ran at the same time may both have filed a blob.
+    listed = (ledger.where((F.col("rules") == RULES_VERSION) & (F.size("findings") > 0)).dropDuplicates(["blob"])
               .select("blob", F.explode("findings").alias("f")).select("blob", "f.*")
               .groupBy("blob").agg(*count, span_list(KINDS).alias("spans")))
     spans = F.coalesce("spans", F.lit(""))
@@ -77,3 +78,18 @@ def scan_secrets(documents: DataFrame, ledger: DataFrame | None = None) -> DataF
     """
     new = stash(scan_new_blobs(documents, ledger), "ledger")
     return findings_by_document(documents, new if ledger is None else ledger.unionByName(new))
+
+
+def scan_into_ledger(documents: DataFrame, folder: str) -> DataFrame:
+    """Like :func:`scan_secrets`, with a ledger kept in ``folder`` from one scan to the next.
+
+    Only contents that no earlier scan filed under the current rules are read. The
+    folder is made by the first scan and lies where driver and executors share
+    it. New rows are filed by one job, so a scan that fails files none.
+    """
+    spark = documents.sparkSession
+    schema = "blob string, rules string, findings array<struct<kind:string,start:bigint,end:bigint>>"
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(folder)
+    known = spark.read.schema(schema).parquet(folder)
+    scan_new_blobs(documents, known).write.mode("append").parquet(folder)
+    return findings_by_document(documents, spark.read.schema(schema).parquet(folder))
