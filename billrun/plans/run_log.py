@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from billrun.config import DEFAULT_CONFIG, BillingConfig
-from billrun.sources.outputs import read_month, write_month
+from billrun.sources.outputs import read_month, sole_writer, write_month
 from billrun.sources.tables import table_path
 
 RUNS = ("prepare", "validate", "submit", "reconcile")
@@ -59,10 +59,11 @@ def _write(spark: SparkSession, root: str, cfg: BillingConfig, log: str, rows: l
 
 def take_back(spark: SparkSession, root: str, run: str, cfg: BillingConfig, log: str = ORDINARY) -> None:
     """``run`` and the runs that build on it no longer count as complete."""
-    rows = _rows(spark, root, cfg, log)
-    kept = [row for row in rows if RUNS.index(row["run"]) < RUNS.index(run)]
-    if len(kept) < len(rows):
-        _write(spark, root, cfg, log, kept)
+    with sole_writer(root):
+        rows = _rows(spark, root, cfg, log)
+        kept = [row for row in rows if RUNS.index(row["run"]) < RUNS.index(run)]
+        if len(kept) < len(rows):
+            _write(spark, root, cfg, log, kept)
 
 
 def mark_complete(spark: SparkSession, root: str, run: str, cfg: BillingConfig, inputs: str,
@@ -95,10 +96,11 @@ def monthly_run(run: str, log: str = ORDINARY) -> Callable[[Run], Run]:
     def logged(work: Run) -> Run:
         @functools.wraps(work)
         def start(spark: SparkSession, tables_dir: str, root: str, cfg: BillingConfig = DEFAULT_CONFIG) -> DataFrame:
-            take_back(spark, root, run, cfg, log)
-            inputs = input_fingerprint(spark, tables_dir, INPUTS[run])
-            result = work(spark, tables_dir, root, cfg)
-            mark_complete(spark, root, run, cfg, inputs, log)
-            return result
+            with sole_writer(root):
+                take_back(spark, root, run, cfg, log)
+                inputs = input_fingerprint(spark, tables_dir, INPUTS[run])
+                result = work(spark, tables_dir, root, cfg)
+                mark_complete(spark, root, run, cfg, inputs, log)
+                return result
         return start
     return logged

@@ -14,7 +14,7 @@ from billrun.plans import budget, eligibility, reconciliation, strict
 from billrun.plans.run_log import RUNS, STRICT, Run, completed_runs, monthly_run
 from billrun.session import stash
 from billrun.sources import Tables
-from billrun.sources.outputs import read_month, write_and_read, write_month, write_text_month
+from billrun.sources.outputs import read_month, sole_writer, write_and_read, write_month, write_text_month
 
 
 @monthly_run("prepare", STRICT)
@@ -79,8 +79,9 @@ def monthly_billing_run(spark: SparkSession, tables_dir: str, root: str,
 
     Runs that are complete for ``cfg`` and the present inputs are not repeated.
     """
-    done = completed_runs(spark, tables_dir, root, cfg, STRICT)
-    for run in RUNS:
-        if run not in done:
-            STEPS[run](spark, tables_dir, root, cfg)
-    return read_month(spark, root, "submission_strict", cfg.as_of)
+    with sole_writer(root):
+        done = completed_runs(spark, tables_dir, root, cfg, STRICT)
+        for run in RUNS:
+            if run not in done:
+                STEPS[run](spark, tables_dir, root, cfg)
+        return stash(read_month(spark, root, "submission_strict", cfg.as_of), "submission-strict")
