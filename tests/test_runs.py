@@ -4,6 +4,7 @@ import dataclasses
 import datetime as dt
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import PySparkException
@@ -218,3 +219,13 @@ def test_rows_of_a_query_outlive_a_new_write_and_undo_completion(spark, tables):
     again = q.approved_invoices(spark, tables)
     assert rows_of(first) == rows_of(again)
     assert runs.completed_runs(spark, tables, out, DEFAULT_CONFIG) == {"prepare"}
+
+
+@pytest.mark.parametrize("steps, log", [(runs.STEPS, run_log.ORDINARY), (strict_runs.STEPS, run_log.STRICT)])
+def test_validate_runs_at_the_same_time_keep_their_results(spark, tables, scratch, steps, log):
+    out = tempfile.mkdtemp(prefix="runs-together-", dir=scratch)
+    with ThreadPoolExecutor(3) as pool:
+        started = [pool.submit(runs.run_through, spark, tables, out, "validate", DEFAULT_CONFIG, steps, log) for _ in range(3)]
+        gates = [run.result() for run in started]
+    stored_gate = stored(spark, out, "budget_gate" if log == run_log.ORDINARY else "budget_gate_strict")
+    assert all(rows_of(gate) == rows_of(stored_gate) for gate in gates)
