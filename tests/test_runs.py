@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from billrun import queries as q
@@ -16,7 +17,7 @@ from billrun.plans import run_log, runs, strict_runs
 from billrun.plans.chain import BillingChain
 from billrun.plans.submission import exceptions_report
 from billrun.session import runs_root
-from billrun.sources.outputs import read_month, table_dir, write_month
+from billrun.sources.outputs import read_month, read_months, table_dir, write_month
 from helpers import INPUT_TABLES, rows_of
 
 AS_OF = DEFAULT_CONFIG.as_of
@@ -229,3 +230,21 @@ def test_validate_runs_at_the_same_time_keep_their_results(spark, tables, scratc
         gates = [run.result() for run in started]
     stored_gate = stored(spark, out, "budget_gate" if log == run_log.ORDINARY else "budget_gate_strict")
     assert all(rows_of(gate) == rows_of(stored_gate) for gate in gates)
+
+
+def test_months_are_written_without_sorting_rows_by_month(spark, scratch, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    months = [dt.date(2026, m, 10) for m in (6, 7, 8)]
+    rows = spark.createDataFrame([(i, months[i % 2]) for i in range(100)], "id int, as_of date")
+    before, open_files, write = spark.conf.get(setting), [], DataFrameWriter.parquet
+
+    def parquet(writer, *args, **kwargs):
+        open_files.append(int(spark.conf.get(setting)))
+        return write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    root = tempfile.mkdtemp(prefix="months-", dir=scratch)
+    write_month(rows, root, "t", months=months)
+    assert open_files[0] > len(months) and spark.conf.get(setting) == before
+    stored = read_months(spark, root, "t", rows.schema, months).groupBy("as_of").count().collect()
+    assert {tuple(r) for r in stored} == {(months[0], 50), (months[1], 50)}
